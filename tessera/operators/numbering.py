@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.runtime import checkpoint_root
+
 
 def number_within(df: DataFrame, group_cols: list[str], unit_col: str, tie_col: str,
                   buckets: int = 4096, out_col: str = "rn") -> DataFrame:
@@ -33,3 +35,36 @@ def number_within(df: DataFrame, group_cols: list[str], unit_col: str, tie_col:
             .join(F.broadcast(offsets), [*group_cols, "_range"])
             .withColumn(out_col, F.col("_offset") + F.col("_local"))
             .drop("_range", "_local", "_offset"))
+
+
+def rank_within(df: DataFrame, group_col: str, order_cols: list, out_col: str = "rn",
+                parts: int | None = None) -> DataFrame:
+    """Add ``out_col``: 1-based position within ``group_col`` by ``order_cols``.
+
+    ``order_cols`` must order the rows of a group totally.  Rows are range
+    partitioned and sorted on ``(group_col, *order_cols)``; each partition
+    numbers its rows with ``monotonically_increasing_id`` and the sizes of the
+    earlier partitions of the same group give the offset.  The offset table
+    has one row per (group, partition), so it is broadcast only for few groups.
+    The numbered rows are written once as a reliable checkpoint.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group_col), *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
+    # Range bounds are sampled per evaluation, so the numbered rows are
+    # checkpointed once and both the offsets and the result read that copy.
+    staged = (df.repartitionByRange(parts, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    stats = staged.groupBy(group_col, "_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.min("_mid").alias("_first"))
+    before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = stats.select(group_col, "_pid", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (staged.join(F.broadcast(offsets), [group_col, "_pid"])
+            .withColumn(out_col, F.col("_off") + F.col("_mid") - F.col("_first") + 1)
+            .drop("_pid", "_mid", "_first", "_off"))
