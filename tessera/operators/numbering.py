@@ -68,3 +68,39 @@ def rank_within(df: DataFrame, group_col: str, order_cols: list, out_col: str =
     return (staged.join(F.broadcast(offsets), [group_col, "_pid"])
             .withColumn(out_col, F.col("_off") + F.col("_mid") - F.col("_first") + 1)
             .drop("_pid", "_mid", "_first", "_off"))
+
+
+def running_total(df: DataFrame, order_cols: list, value_col: str,
+                  pos_col: str = "pos", total_col: str = "running",
+                  parts: int | None = None) -> DataFrame:
+    """Add ``pos`` (1-based position by ``order_cols``) and the running sum of
+    ``value_col`` up to and including each row.
+
+    ``order_cols`` must order all rows totally.  Rows are range partitioned
+    and checkpointed once; per-partition counts and sums give each partition's
+    offsets, and the running sum inside a partition is a window over that
+    partition only.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    staged = (df.repartitionByRange(parts, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    stats = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                       F.sum(value_col).alias("_s"),
+                                       F.min("_mid").alias("_first"))
+    # One row per partition: the window over it is tiny.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select("_pid", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
+                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_os"))
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (staged.join(F.broadcast(offsets), "_pid")
+            .withColumn(pos_col, F.col("_on") + F.col("_mid") - F.col("_first") + 1)
+            .withColumn(total_col, F.col("_os") + F.sum(value_col).over(inside))
+            .drop("_pid", "_mid", "_first", "_on", "_os"))
