@@ -168,8 +168,12 @@ def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
     keep = Materializer(spark, checkpoint_every=1)
     w = keep(weights if weights is not None else empty_weights(spark))
     for s in range(n_steps):
-        batch = F.broadcast(sched.where(F.col("step") == s).drop("step"))
-        cur = batch.join(w, "idx", "left").select(
+        batch = sched.where(F.col("step") == s).drop("step")
+        # Only the weights of this batch's indices take part in the step; the
+        # index set is bounded by the batch size and broadcast to the table.
+        wanted = F.broadcast(batch.select("idx").distinct())
+        mine = F.broadcast(w.join(wanted, "idx"))
+        cur = F.broadcast(batch).join(mine, "idx", "left").select(
             "rid", "y", "idx", "val",
             F.coalesce(F.col("weight"), initial_weight(F.col("idx"), init, seed)).alias("w"))
         margins = cur.groupBy("rid", "y").agg(F.sum(F.col("val") * F.col("w")).alias("m"))
@@ -177,9 +181,8 @@ def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
         if mean:
             scale = scale / F.count(F.lit(1)).over(_whole())
         coef = margins.select("rid", (rule(F.col("y"), F.col("m")) * scale).alias("c"))
-        new = (cur.join(coef, "rid").groupBy("idx")
-               .agg((F.first("w") + F.sum(F.col("c") * F.col("val"))).alias("weight")))
-        new = F.broadcast(new)
+        new = F.broadcast(cur.join(F.broadcast(coef), "rid").groupBy("idx")
+                          .agg((F.first("w") + F.sum(F.col("c") * F.col("val"))).alias("weight")))
         w = keep(w.join(new.select("idx"), "idx", "left_anti").unionByName(new))
     sched.unpersist()
     return w
