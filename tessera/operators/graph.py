@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.numeric import stable_bucket
-from tessera.runtime import Materializer
+from tessera.runtime import Materializer, reliable_checkpoint
 
 TELEPORT = 0.15
 DAMPING = 0.85
@@ -167,7 +167,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
         ranks = ranks.where(F.col("nb") > 0)
     no_in = stats.where(~F.col("has_in")).select("id", "nb", F.lit(TELEPORT).alias("rank"))
 
-    keep = Materializer(spark, checkpoint_every)
+    keep = Materializer(spark, checkpoint_every, lazy=True)
     ranks = keep(ranks)
     for _ in range(iterations):
         copies = (ranks.where(F.col("nb") > 0)
@@ -183,6 +183,8 @@ def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
         if mode != "reached":
             received = received.unionByName(no_in)
         ranks = keep(received)
+    if keep.generation % keep.every:
+        ranks = reliable_checkpoint(ranks)
     salted.unpersist()
     stats.unpersist()
     return ranks.select("id", "rank")

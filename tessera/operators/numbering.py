@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.runtime import checkpoint_root
+from tessera.runtime import checkpoint_root, reliable_checkpoint
 
 
 def number_within(df: DataFrame, group_cols: list[str], unit_col: str, tie_col: str,
@@ -57,8 +57,8 @@ def rank_within(df: DataFrame, group_col: str, order_cols: list, out_col: str =
     staged = (df.repartitionByRange(parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    staged = reliable_checkpoint(staged)
     stats = staged.groupBy(group_col, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                    F.min("_mid").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(
@@ -88,8 +88,8 @@ def running_total(df: DataFrame, order_cols: list, value_col: str,
     staged = (df.repartitionByRange(parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    staged = reliable_checkpoint(staged)
     stats = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
                                        F.sum(value_col).alias("_s"),
                                        F.min("_mid").alias("_first"))

@@ -15,7 +15,7 @@ from tessera.operators import evaluation, sgd
 from tessera.operators.examples import label01
 from tessera.operators.numbering import rank_within
 from tessera.plans.examples import batches_for, test_rows, training_rows
-from tessera.runtime import scratch_path
+from tessera.runtime import reliable_checkpoint, scratch_path
 
 ETA = 0.01
 SEED = 42
@@ -131,7 +131,7 @@ def async_sgd_training(spark: SparkSession, tables_dir: str, chunks: int = 10) -
         part = staged.where(F.col("chunk") == c).drop("chunk")
         weights = sgd.fit_local(part, ETA, WORKERS, weights, init="uniform", seed=SEED,
                                 combine="sum")
-        weights = weights.checkpoint(eager=True)
+        weights = reliable_checkpoint(weights)
     staged.unpersist()
     test = test_rows(spark, tables_dir)
     return (sgd.score(test, weights, init="uniform", seed=SEED)

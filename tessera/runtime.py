@@ -38,25 +38,45 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint, computing its plan only once.
+
+    The checkpoint write re-runs the plan unless the data is cached, so the
+    table is cached for the duration of the write and released afterwards.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 class Materializer:
     """Keeps at most one materialized generation of an iterated table.
 
     Each generation is persisted and counted, so the plan of the next one
     starts from cached data; every ``checkpoint_every`` generations the table
     is written as a reliable checkpoint so a lost executor never forces a
-    recomputation from the first round.
+    recomputation from the first round.  With ``lazy`` the generations in
+    between are not materialised at all (for loops whose rounds read the
+    previous round once, so the plan grows only linearly).
     """
 
-    def __init__(self, spark: SparkSession, checkpoint_every: int = 5):
+    def __init__(self, spark: SparkSession, checkpoint_every: int = 5, lazy: bool = False):
         checkpoint_root(spark)
         self.every = max(1, int(checkpoint_every))
+        self.lazy = lazy
         self.generation = 0
         self._current: DataFrame | None = None
 
     def __call__(self, df: DataFrame) -> DataFrame:
         self.generation += 1
         if self.generation % self.every == 0:
-            out = df.checkpoint(eager=True)
+            out = reliable_checkpoint(df)
+        elif self.lazy:
+            # Generations that read their predecessor once chain linearly; they
+            # run together in the next checkpoint's job.
+            return df
         else:
             out = df.persist(StorageLevel.MEMORY_AND_DISK)
             out.count()
