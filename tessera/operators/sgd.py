@@ -162,6 +162,7 @@ def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
     as a reliable checkpoint after every step to keep the plan from doubling.
     """
     spark = entries.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sched = entries.repartitionByRange("step").sortWithinPartitions("step") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     sched.count()
@@ -183,7 +184,10 @@ def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
         coef = margins.select("rid", (rule(F.col("y"), F.col("m")) * scale).alias("c"))
         new = F.broadcast(cur.join(F.broadcast(coef), "rid").groupBy("idx")
                           .agg((F.first("w") + F.sum(F.col("c") * F.col("val"))).alias("weight")))
-        w = keep(w.join(new.select("idx"), "idx", "left_anti").unionByName(new))
+        # The union would add the batch's partitions every step; a fixed hash
+        # layout on idx keeps the table's partition count constant.
+        w = keep(w.join(new.select("idx"), "idx", "left_anti").unionByName(new)
+                 .repartition(parts, "idx"))
     sched.unpersist()
     return w
 
