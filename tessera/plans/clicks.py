@@ -4,7 +4,6 @@ c1..c26``), with DuckDB SQL for each result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import bayes, clicks
 from tessera.operators.clicks import CAT_COLS, INT_COLS

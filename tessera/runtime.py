@@ -8,6 +8,7 @@ the library never falls back to a machine-local temporary folder there.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -18,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The context is pointed at it too, so ``DataFrame.checkpoint`` works.
+    Without the setting, a cluster session is refused; a local session gets a
+    new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -25,9 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared "
-            "storage (HDFS, S3, ...) before running iterative jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared "
+                "storage (HDFS, S3, ...) before running iterative jobs")
+        # A local master runs every executor on this machine, so a fresh
+        # folder here is shared by all of them.
+        root = tempfile.mkdtemp(prefix="tessera-")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
