@@ -130,3 +130,26 @@ def ordered_split(rows: DataFrame, order_col: str, n_train: int = 25, n_test: in
     return (head.select(order_col, pos.alias("pos"))
             .select(order_col, F.when(F.col("pos") <= n_train, F.lit("train"))
                     .otherwise(F.lit("test")).alias("split")))
+
+
+def to_vector(examples: DataFrame, size: int, id_col: str = "example_id") -> DataFrame:
+    """``(example_id, features)`` as MLlib sparse vectors of ``size``.
+
+    Only for handing examples to MLlib estimators: the conversion is a
+    per-row Python function (MLlib's vector type has no built-in constructor
+    from index and value arrays).  Indices at or above ``size`` are dropped;
+    rows whose arrays differ in length get NULL.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    def build(index, value):
+        if index is None or value is None or len(index) != len(value):
+            return None
+        pairs = {}
+        for k, v in zip(index, value):
+            if 0 <= k < size:
+                pairs[int(k)] = float(v)
+        return SparseVector(size, sorted(pairs.items()))
+
+    make = F.udf(build, VectorUDT())
+    return examples.select(id_col, make("index", "value").alias("features"))

@@ -216,3 +216,19 @@ def parse_rank_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     return lines.select(
         F.regexp_extract("value", pattern, 1).cast(id_type).alias("id"),
         F.regexp_extract("value", pattern, 2).cast("double").alias("rank"))
+
+
+def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, value, agg,
+                        id_col: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(id, result)``: ``agg`` of ``value`` over each vertex's incoming edges.
+
+    ``value`` is a column expression over the source vertex's attributes
+    (for example ``F.size("words")``) and ``agg`` an aggregate function such
+    as ``F.avg``.  Edges whose source is missing from ``vertices`` contribute
+    nothing; vertices without such edges are absent.
+    """
+    sources = vertices.select(F.col(id_col).alias("_src"), value.alias("_v"))
+    return (edges.select(F.col(src).alias("_src"), F.col(dst).alias("id"))
+            .join(sources, "_src")
+            .groupBy("id")
+            .agg(agg(F.col("_v")).alias("result")))

@@ -33,3 +33,17 @@ def trace_of_product(a: DataFrame, b: DataFrame | None = None) -> DataFrame:
     right = b.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").alias("vb"))
     return (left.join(right, ["i", "j"])
             .agg(F.coalesce(F.sum(F.col("va") * F.col("vb")), F.lit(0.0)).alias("trace")))
+
+
+def random_matrix(spark, n: int, seed: int = 1, partitions: int | None = None) -> DataFrame:
+    """``(i, j, v)``: a dense ``n x n`` matrix of uniform values in [0, 1).
+
+    Entries come from ``spark.range`` split into ``partitions`` blocks of
+    consecutive cells; each value is a hash of ``(seed, i, j)``, so any block
+    can be regenerated alone and the result does not depend on partitioning.
+    """
+    cells = spark.range(0, n * n, numPartitions=partitions) if partitions else spark.range(0, n * n)
+    i = (F.col("id") / F.lit(n)).cast("bigint")
+    j = F.col("id") % F.lit(n)
+    h = F.pmod(F.xxhash64(F.lit(seed), i, j), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    return cells.select(i.alias("i"), j.alias("j"), h.alias("v"))

@@ -87,3 +87,13 @@ def test_stratified_folds_are_contiguous(spark):
     # label 0: ids 0,2,4,6,8,10 -> 2,2,2; label 1: ids 1,3,5,7,9 -> 2,2,1
     assert [folds[i] for i in (0, 2, 4, 6, 8, 10)] == [1, 1, 2, 2, 3, 3]
     assert [folds[i] for i in (1, 3, 5, 7, 9)] == [1, 1, 2, 2, 3]
+
+
+def test_sparse_vectors(spark):
+    df = spark.createDataFrame([(1, [0, 3, 9], [1.0, 2.0, 5.0]), (2, [1], [])],
+                               "example_id bigint, index array<bigint>, value array<float>")
+    got = {r["example_id"]: r["features"] for r in examples.to_vector(df, 5).collect()}
+    assert got[2] is None
+    assert got[1].size == 5 and list(got[1].indices) == [0, 3] and list(got[1].values) == [1.0, 2.0]
+    dense = {r["example_id"]: r["features"] for r in examples.to_dense(df, 4).collect()}
+    assert dense == {1: [1.0, 0.0, 0.0, 2.0], 2: None}

@@ -99,3 +99,11 @@ def test_top_ranked_orders_ties_by_id(spark):
     df = spark.createDataFrame([(5, 0.5), (3, 0.5), (9, 0.9), (1, 0.1)], "id bigint, rank double")
     got = [(r["position"], r["id"]) for r in graph.top_ranked(df, 3).collect()]
     assert got == [(1, 9), (2, 3), (3, 5)]
+
+
+def test_aggregate_neighbors(spark):
+    from pyspark.sql import functions as F
+    v = spark.createDataFrame([(1, 4), (2, 3), (3, 2)], "id bigint, size int")
+    e = spark.createDataFrame([(2, 1), (3, 1), (1, 2), (1, 3), (2, 3), (9, 3)], "src bigint, dst bigint")
+    got = {r["id"]: r["result"] for r in graph.aggregate_neighbors(v, e, F.col("size"), F.avg).collect()}
+    assert got == {1: 2.5, 2: 4.0, 3: 3.5}

@@ -34,3 +34,15 @@ def test_numbering_matches_single_window(spark):
     for pos, (k, _, _, v) in enumerate(ordered, 1):
         total += v
         assert run[k] == (pos, total)
+
+
+def test_random_matrix_is_repeatable(spark):
+    a = linalg.random_matrix(spark, 30, seed=7, partitions=3)
+    b = linalg.random_matrix(spark, 30, seed=7, partitions=5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    vals = [r["v"] for r in a.collect()]
+    assert len(vals) == 900 and all(0.0 <= v < 1.0 for v in vals)
+    assert abs(sum(vals) / 900 - 0.5) < 0.05
+    tr = linalg.trace_of_product(a).collect()[0]["trace"]
+    sq = linalg.matmul(a, a).where("i = j").agg(F.sum("v")).collect()[0][0]
+    assert abs(tr - sq) < 1e-9
