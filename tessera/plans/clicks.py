@@ -12,22 +12,27 @@ from tessera.sources.tables import read_table
 
 
 def click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click_log table."""
     return read_table(spark, tables_dir, "click_log")
 
 
 def cast_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer feature text as doubles; missing or malformed text is NULL."""
     return clicks.cast_numeric(click_log(spark, tables_dir).select("click_id", *INT_COLS))
 
 
 def fill_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing categories replaced by the token NA."""
     return clicks.fill_categories(click_log(spark, tables_dir).select("click_id", *CAT_COLS))
 
 
 def fill_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer features as bigints, missing or malformed ones as 99999."""
     return clicks.fill_numeric(click_log(spark, tables_dir).select("click_id", *INT_COLS))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str, required=("i1",)) -> DataFrame:
+    """Click rows whose required columns are all present."""
     return clicks.drop_incomplete(click_log(spark, tables_dir), required).select("click_id", "label")
 
 
@@ -38,22 +43,26 @@ def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_load_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category dictionary saved partitioned by feature and loaded back."""
     path = scratch_path(spark, "category-dictionary")
     clicks.save_dictionary(clicks.build_dictionary(click_log(spark, tables_dir)), path)
     return clicks.load_dictionary(spark, path)
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories replaced by dictionary codes, missing or unseen ones by 99999."""
     log = click_log(spark, tables_dir)
     coded = clicks.encode_categories(log, clicks.build_dictionary(log))
     return coded.select("click_id", *CAT_COLS)
 
 
 def index_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category values indexed by descending frequency per column."""
     return clicks.frequency_index(click_log(spark, tables_dir))
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator-vector size and active position per click and category column."""
     log = click_log(spark, tables_dir)
     return clicks.one_hot(log, clicks.frequency_index(log))
 
@@ -65,18 +74,22 @@ def assembled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 39 filled integer and coded category features of each click."""
     return assembled(spark, tables_dir)
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable 50/50 train/test membership from a hash of the click id."""
     return clicks.random_split(click_log(spark, tables_dir).select("click_id"))
 
 
 def gaussian_naive_bayes_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian naive Bayes priors, means and variances over all clicks."""
     return bayes.fit_gaussian_nb(assembled(spark, tables_dir))
 
 
 def cross_validated_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stratified three-fold accuracy of Gaussian naive Bayes on the clicks."""
     return bayes.cross_validate_gaussian_nb(assembled(spark, tables_dir), "click_id")
 
 

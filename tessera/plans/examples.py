@@ -33,18 +33,22 @@ def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """+1/-1 example labels as 0/1."""
     return examples.convert_labels(_sparse(spark, tables_dir))
 
 
 def validate_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples flagged when their index and value arrays differ in length."""
     return examples.validate_sparse(_sparse(spark, tables_dir))
 
 
 def feature_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Width of the feature space: largest index plus one."""
     return examples.feature_dimension(_sparse(spark, tables_dir))
 
 
 def to_dense_vectors(spark: SparkSession, tables_dir: str, size: int = 13) -> DataFrame:
+    """The first size feature positions of each example as a zero-filled array."""
     return examples.to_dense(_sparse(spark, tables_dir), size)
 
 
@@ -70,6 +74,7 @@ def batches_for(rows: DataFrame, shards: int = 5, batch_size: int = 100,
 
 
 def assign_batches_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker and mini-batch of each training example."""
     return assign_batches(spark, tables_dir).select("example_id", "worker", "batch")
 
 
@@ -110,11 +115,13 @@ def read_dense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense examples with the missing marker replaced by per-feature means."""
     parsed, _ = _dense(spark, tables_dir)
     return examples.impute_mean(parsed)
 
 
 def ordered_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 25 dense examples by id for training and the next 5 for testing."""
     parsed, _ = _dense(spark, tables_dir)
     return examples.ordered_split(parsed, "sample_id", 25, 5)
 
@@ -124,11 +131,13 @@ def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored sparse matrix multiplied by itself."""
     a = _matrix(spark, tables_dir)
     return linalg.matmul(a, a)
 
 
 def trace_of_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace of the stored matrix times itself, without forming the product."""
     return linalg.trace_of_product(_matrix(spark, tables_dir))
 
 

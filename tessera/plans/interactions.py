@@ -17,14 +17,17 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interaction_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interactions per kind in one-hour windows sliding by half an hour."""
     return ops.windowed_counts(_events(spark, tables_dir), time_col="ts")
 
 
 def mention_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target user of every mention."""
     return ops.interaction_targets(read_table(spark, tables_dir, "interactions"))
 
 
 def watched_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-NULL interactions made by each listed user."""
     return ops.watched_user_counts(read_table(spark, tables_dir, "interactions"),
                                    read_table(spark, tables_dir, "watched_users"))
 

@@ -150,20 +150,25 @@ def rank_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's distinct link targets as a sorted list."""
     return graph.adjacency(_links(spark, tables_dir))
 
 
 def link_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing links and distinct targets of every page, zero for sinks."""
     return graph.out_degrees(_links(spark, tables_dir))
 
 
 def transition_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct link weighted one over its source's distinct targets."""
     return graph.transition_weights(_links(spark, tables_dir))
 
 
 def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page found at either end of a link."""
     return graph.distinct_vertices(_links(spark, tables_dir))
 
 
 def in_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming rows, distinct sources and first-round rank weight per page."""
     return graph.in_link_summary(_links(spark, tables_dir))

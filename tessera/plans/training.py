@@ -23,6 +23,7 @@ WORKERS = 5
 
 
 def sgd_first_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights after one summed logistic SGD step from zero over all training rows."""
     return sgd.first_step(training_rows(spark, tables_dir), ETA)
 
 
@@ -33,6 +34,7 @@ def score_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sparse_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the first-step weights on the test shard."""
     test = test_rows(spark, tables_dir)
     weights = sgd.first_step(training_rows(spark, tables_dir), ETA)
     scored = sgd.score_linear(test, weights).join(test.select("example_id", "label"), "example_id")
@@ -44,6 +46,7 @@ def _rows01(df: DataFrame) -> DataFrame:
 
 
 def gradient_descent_logistic(spark: SparkSession, tables_dir: str, iterations: int = 1) -> DataFrame:
+    """Full-batch logistic regression by mean-gradient descent from zero."""
     return sgd.gradient_descent(_rows01(training_rows(spark, tables_dir)), iterations, 0.01)
 
 

@@ -103,39 +103,48 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_word_edges(spark: SparkSession, tables_dir: str, max_df: int | None = 20) -> DataFrame:
+    """Edges each way between word sets sharing a word found on at most max_df sets."""
     return wordgraph.shared_word_edges(_vertices(spark, tables_dir), max_df)
 
 
 def larger_source_edge_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of stored edges whose source has more distinct words than its target."""
     return wordgraph.count_larger_source_edges(_vertices(spark, tables_dir),
                                                _edges(spark, tables_dir))
 
 
 def most_popular_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertex with most out-edges, then most words, then the smallest id."""
     return wordgraph.most_popular_vertex(_vertices(spark, tables_dir), _edges(spark, tables_dir))
 
 
 def neighbor_mean_words(spark: SparkSession, tables_dir: str, above: float = 250.0) -> DataFrame:
+    """Mean distinct-word count of each vertex's in-neighbours, kept above a threshold."""
     return wordgraph.neighbor_mean_words(_vertices(spark, tables_dir),
                                          _edges(spark, tables_dir), above)
 
 
 def edge_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word on stored edges, halved for the two directions."""
     return wordgraph.edge_word_counts(_edges(spark, tables_dir))
 
 
 def top_shared_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k words with the largest halved edge counts."""
     return wordgraph.top_shared_words(_edges(spark, tables_dir), k)
 
 
 def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored edge with the word lists of both endpoints."""
     return wordgraph.triplets(_vertices(spark, tables_dir), _edges(spark, tables_dir))
 
 
 def count_lines_containing(spark: SparkSession, tables_dir: str,
                            needles=("a", "b")) -> DataFrame:
+    """Rows of word text containing each needle, and all rows."""
     return wordgraph.count_containing(_vertices(spark, tables_dir), "words", needles)
 
 
 def word_graph_report(spark: SparkSession, tables_dir: str, max_df: int | None = 20) -> DataFrame:
+    """Statistics of the shared-word graph built from the word sets alone."""
     return wordgraph.word_graph_report(_vertices(spark, tables_dir), max_df)
