@@ -53,3 +53,26 @@ def test_stream_restart_equals_batch(spark):
     assert sorted(r["file_no"] for r in batch.collect()) == [1, 1, 2, 2, 2]
     want = sorted(tuple(r) for r in ops.windowed_counts(batch, time_col="ts").collect())
     assert streamed == want
+
+
+def test_mention_export_and_watched_counts_survive_restart(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(root, "inbox")
+    out, ckpt, ckpt2, snaps = (os.path.join(root, d) for d in ("out", "ck", "ck2", "snaps"))
+    os.makedirs(inbox)
+    users = spark.createDataFrame([("1",), ("2",), ("2",)], "user_id string")
+    write_csv(inbox, "1.csv", ROWS[:2])
+    for extra in (None, ROWS):
+        if extra:
+            # The second delivery repeats every row, as redelivered files do.
+            write_csv(inbox, "2.csv", extra)
+        q = streams.start_mention_export(io.read_interaction_stream(spark, inbox), out, ckpt,
+                                         trigger={"availableNow": True})
+        q.awaitTermination()
+        q = streams.start_watched_counts(io.read_interaction_stream(spark, inbox), users, ckpt2,
+                                         trigger={"availableNow": True}, sink="snapshots",
+                                         output=snaps)
+        q.awaitTermination()
+    assert sorted(r["user_b"] for r in spark.read.parquet(out).collect()) == ["2", "2", "3", "3"]
+    got = {r["user_a"]: r["n"] for r in streams.latest_snapshot(spark, snaps).collect()}
+    assert got == {"1": 4, "2": 2}
