@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.wordhash import BYTE_VALUES, hash_spans
+
 #: Text handled at once, and words a worker remembers before it starts over.
 CHUNK_BYTES, KNOWN_WORDS = 1 << 21, 1_000_000
 
@@ -20,8 +22,7 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[44, 46]] = True
-_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
-_VALUE[_BLANK] = 0
+_VALUE = np.where(_BLANK, np.uint64(0), BYTE_VALUES)
 
 
 class WordTokens:
@@ -84,13 +85,7 @@ class WordTokens:
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
         sizes = np.diff(starts, append=len(b))
-        within = np.arange(starts[0], len(b), dtype=np.int32)
-        within -= np.repeat(starts.astype(np.int32), sizes)
-        powers = np.full(sizes.max(), 0x9E3779B97F4A7C15, dtype=np.uint64)
-        powers[0] = 1
-        values = np.cumprod(powers).take(within)
-        values *= _VALUE.take(b[starts[0]:])
-        hashes = np.add.reduceat(values, starts - starts[0])
+        hashes = hash_spans(b, starts, _VALUE)
         codes, different = pd.factorize(hashes)
         keys = different.tolist()
         slots = np.array([self.slots.get(h, -1) for h in keys], dtype=np.int64)
