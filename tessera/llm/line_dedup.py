@@ -10,15 +10,15 @@ from tessera.runtime import reliable_checkpoint
 from tessera.sources.tables import read_table
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(line: Column) -> Column:
     """Hashes of the beginning and end of a line, at the lengths at which a line
     one edit away has the same beginning or end: an edit leaves half of the
     longer line as it is."""
-    n = F.size(words)
-    sizes = F.array_distinct(F.array(F.floor(n / 2), F.floor((n + 1) / 2)).cast("array<int>"))
-    return F.flatten(F.transform(sizes, lambda k: F.array(
-        F.xxhash64(F.lit("begin"), k, F.slice(words, 1, k)),
-        F.xxhash64(F.lit("end"), k, F.slice(words, n - k + 1, k)))))
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    half, longer = F.floor(words / 2).cast("int"), F.floor((words + 1) / 2).cast("int")
+    part = lambda n: F.call_function("substring_index", line, F.lit(" "), n)
+    both = lambda n: [F.xxhash64(F.lit("begin"), n, part(n)), F.xxhash64(F.lit("end"), n, part(-n))]
+    return F.when(half == longer, F.array(*both(half))).otherwise(F.array(*both(half), *both(longer)))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -82,49 +82,47 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """``documents`` with every line removed from ``text`` that an earlier line
     equals, or equals up to one word added, removed or replaced.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text.  Lines
-    are compared by their words between spaces; lines of fewer than
-    ``min_words`` words go only if they repeat exactly.  Lines without any word
-    stay.  A document that loses its last line with a word is dropped; one that
-    had none is kept as it is, as are documents with a null text or id.  Rows that
-    repeat an id have one set of removed lines: what is removed in one by line
-    number is removed in all.  All columns stay, whatever their names.
+    Earlier means a smaller ``doc_id``, or further up in the same text.  Words are
+    what stands between single spaces.  Lines of fewer than ``min_words`` words go
+    only if they repeat exactly (by a 64-bit hash), blank lines stay.  A document
+    that loses its last line that isn't blank is dropped; one that had none is
+    kept as it is, as are documents with a null text or id.  Rows that repeat an id
+    have one set of removed lines: what is removed in one by line number is
+    removed in all.  All columns stay, whatever their names.
 
     Near lines meet through a deletion neighbourhood: hashes of all variants
     with one word left out.  Only lines that share their first or last half with
     another line can have a match, so only these are expanded.
     """
-    words = F.filter(F.split("line", " "), lambda w: w != "")
     texts = documents.select(F.col("doc_id").alias("doc"), "text").filter("doc is not null and text is not null")
-    lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-             .withColumn("words", words).filter(F.size("words") > 0))
-    occurrences = reliable_checkpoint(lines.select(
-        F.concat(F.hex(F.xxhash64("words")), F.hex(F.hash("words"))).alias("line"), F.struct("doc", "no").alias("at"),
-        F.when(F.size("words") >= min_words, _half_keys(F.col("words"))).alias("halves")))
-    total = max(occurrences.count(), 1)
-    classes = reliable_checkpoint(occurrences.groupBy("line").agg(
-        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min("halves").alias("halves")))
-
-    halves = classes.select("line", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    likely = (join_on_counted_key(halves, shared, "half", "n", total).select("line", "first").distinct()
-              .groupBy("first.doc").agg(F.collect_list(F.struct("first.no", "line")).alias("asked")))
+    lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text"))
+             .filter(F.trim("text") != "").withColumn("line", F.xxhash64("text")))
+    classes = reliable_checkpoint(lines.groupBy("line").agg(
+        F.min(F.struct("doc", "no")).alias("at"), F.count(F.lit(1)).alias("n")).select("line", "at.*", "n"))
+    total = classes.agg(F.sum("n")).first()[0] or 1
+
+    long = F.size(F.split("text", " ", min_words)) >= min_words
+    halves = lines.filter(long).select("line", F.explode(_half_keys(F.col("text"))).alias("half"))
+    shared = (halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
+              .filter("a <> b").select("half", "n"))
+    likely = (join_on_counted_key(halves, reliable_checkpoint(shared), "half", "n", 3 * total)
+              .select("line").distinct().join(classes, "line")
+              .groupBy("doc").agg(F.collect_list("no").alias("asked")))
     expanded = reliable_checkpoint(
-        texts.groupBy("doc").agg(F.max("text").alias("text")).join(likely, "doc")
-        .select("doc", F.split("text", "\n").alias("lines"), F.explode("asked").alias("a"))
-        .select("doc", "a.no", F.col("a.line").alias("line"), F.get("lines", F.col("a.no")).alias("text"))
-        .select("line", F.struct("doc", "no").alias("at"),
-                F.filter(F.split("text", " "), lambda w: w != "").alias("words")))
+        texts.join(likely, "doc").select("doc", F.split("text", "\n").alias("lines"), F.explode("asked").alias("no"))
+        .select(F.struct("doc", "no").alias("at"), F.get("lines", F.col("no")).alias("text")).filter("text is not null")
+        .select(F.xxhash64("text").alias("line"), "at", F.split("text", " ").alias("words")).dropDuplicates(["line"]))
     near = _earlier_near_lines(expanded).withColumn("near", F.lit(True))
 
-    repeated = (classes.drop("halves").join(near, "line", "left").filter("n > 1 or near"))
-    removed = (join_on_counted_key(occurrences.select("line", "at"), repeated, "line", "n", total)
-               .filter("near or at <> first").groupBy(F.col("at.doc").alias("_doc"))
-               .agg(F.collect_set("at.no").alias("_removed")))
+    repeated = (classes.join(near, "line", "left").filter("n > 1 or near")
+                .select("line", "n", F.struct("doc", "no").alias("first"), "near"))
+    removed = (join_on_counted_key(lines.select("line", "doc", "no"), repeated, "line", "n", total)
+               .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
+               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("no").alias("_removed")))
     kept = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("_removed", no))
     left = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return (documents.join(removed, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", left)
-            .filter(F.col("_removed").isNull() | F.col("text").rlike("[^ \n]"))
+            .filter(F.col("_removed").isNull() | (F.trim(F.translate("text", "\n", " ")) != ""))
             .select(*documents.columns))
 
 

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tessera.llm.wordhash import BYTE_VALUES, hash_spans
 
-#: Text handled at once, and words a worker remembers before it starts over.
-CHUNK_BYTES, KNOWN_WORDS = 1 << 21, 1_000_000
+#: Text handled at once, and words a task remembers before it starts over.
+CHUNK_BYTES, KNOWN_WORDS = 1 << 21, 500_000
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 13, 32]] = True
@@ -107,9 +107,6 @@ class WordTokens:
         return ids, np.concatenate([[0], after])[np.searchsorted(starts, ends)]
 
 
-_WORKER: dict[str, WordTokens] = {}
-
-
 def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int = 4096,
                  end_id: int = 1) -> DataFrame:
     """``(doc_id, piece, start, length, ids)`` of ``documents (doc_id, text)``.
@@ -121,7 +118,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int =
     """
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = _WORKER.setdefault(tokenizer_file, WordTokens(tokenizer_file))
+        words = WordTokens(tokenizer_file)
         for batch in batches:
             texts, doc_ids = batch.column(1), batch.column(0).to_pylist()
             at = 0

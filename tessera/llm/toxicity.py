@@ -40,10 +40,10 @@ def class_words(sample: DataFrame) -> tuple[list[str], list[str]]:
     clearest one."""
     def contexts(batches):
         for rows in batches:
-            seen = {(int(toxic), *context) for text, toxic in zip(rows["text"], rows["toxic"])
-                    for words in [["", *_words(text), ""]]
-                    for context in zip(words, words[1:], words[2:])}
-            yield pd.DataFrame(sorted(seen), columns=["toxic", "before", "word", "after"])
+            for text, toxic in zip(rows["text"], rows["toxic"]):
+                words = ["", *_words(text), ""]
+                seen = sorted(set(zip(words, words[1:], words[2:])))
+                yield pd.DataFrame(seen, columns=["before", "word", "after"]).assign(toxic=toxic)
 
     found = reliable_checkpoint(
         sample.select("text", "toxic")
@@ -123,7 +123,8 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
     ``predicted`` (1 where the score reaches ``threshold``, else 0).
 
     One zstandard dictionary is learned from toxic and one from ordinary texts
-    of ``labelled (text, toxic)``, up to ``SAMPLE_ROWS`` of each.  Every window of
+    of ``labelled (text, toxic)``, a bounded table such as ``learning_texts``
+    gives.  Every window of
     a text is compressed with both; a logistic fit ranks texts by the bytes
     saved, and the share of toxic texts observed at each rank is the score.
 
@@ -132,11 +133,8 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
     kinds every score is 0.  All other columns are kept; columns called
     ``score`` or ``predicted`` are replaced.
     """
-    known = (labelled.select(F.col("text"), F.col("toxic").cast("int").alias("toxic"))
-             .filter("text is not null and toxic in (0, 1)"))
-    order = [F.xxhash64("text"), F.length("text")]
-    sample = reliable_checkpoint(known.filter("toxic = 0").orderBy(*order).limit(SAMPLE_ROWS)
-                                 .union(known.filter("toxic = 1").orderBy(*order).limit(SAMPLE_ROWS)))
+    sample = reliable_checkpoint(labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
+                                 .filter("text is not null and toxic in (0, 1)"))
     ordinary, toxic = class_words(sample)
 
     def features(batches):
@@ -145,8 +143,7 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
             yield pd.DataFrame({"toxic": rows["toxic"], "mean": x[:, 0], "share": x[:, 1]})
 
     if toxic:
-        fit = (sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
-               .mapInPandas(features, "toxic int, mean double, share double").toPandas())
+        fit = sample.mapInPandas(features, "toxic int, mean double, share double").toPandas()
         x, y = fit[["mean", "share"]].to_numpy(), fit["toxic"].to_numpy()
         curve = _calibrate(x, y)
         at, share = _steps(rank(x, curve), y)
@@ -163,9 +160,11 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
 
 
 def learning_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, toxic)`` of labelled documents outside the held-out third."""
+    """``(text, toxic)`` of labelled documents outside the held-out third, up to
+    ``SAMPLE_ROWS`` of each class, picked by a hash of their ids."""
     marks = labels.filter(~is_held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(marks, "doc_id").select("text", "toxic")
+    some = lambda toxic: marks.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+    return documents.select("doc_id", "text").join(F.broadcast(some(0).union(some(1))), "doc_id").select("text", "toxic")
 
 
 def is_held_out(id_col: str):

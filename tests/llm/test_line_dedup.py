@@ -19,7 +19,7 @@ def cleaned(rows, min_words=8):
     for doc, text in sorted(rows):
         left = []
         for line in text.split("\n"):
-            w = [x for x in line.split(" ") if x]
+            w = line.split(" ") if line.strip(" ") else []
             again = w and any(w == s or (min(len(w), len(s)) >= min_words and within_one_word(w, s)) for s in seen)
             if w:
                 seen.append(w)
