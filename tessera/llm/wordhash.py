@@ -9,9 +9,11 @@ _PRIME = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
 
 #: The same with letters in lower case, and 0 for what is neither letter nor digit.
-_WORD_VALUES = BYTE_VALUES.copy()
-_WORD_VALUES[65:91] = BYTE_VALUES[97:123]
-_WORD_VALUES[[i for i in range(128) if not chr(i).isalnum()]] = 0
+WORD_VALUES = BYTE_VALUES.copy()
+WORD_VALUES[65:91] = BYTE_VALUES[97:123]
+WORD_VALUES[[i for i in range(128) if not chr(i).isalnum()]] = 0
+#: The opposite: 0 for all but ASCII signs, whose runs are then the words.
+SIGN_VALUES = np.where((WORD_VALUES == 0) & (np.arange(256) > 32), BYTE_VALUES, np.uint64(0))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -34,19 +36,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: list[bytes], words: int = 5,
+             values: np.ndarray = WORD_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``words`` words of the texts, and the text of each.
 
-    Words are runs of letters and digits; case doesn't count for A to Z.  A text
+    Words are runs of bytes whose ``values`` are not 0: letters and digits, whose
+    case doesn't count for A to Z.  A text
     of fewer words is one shingle, a text without words has none."""
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
-    letter = _WORD_VALUES.take(data) != 0
+    letter = values.take(data) != 0
     first = letter.copy()
     first[1:] &= ~letter[:-1]
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = hash_spans(data, starts, _WORD_VALUES)
+    hashes = hash_spans(data, starts, values)
     text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
     total = mix(hashes)
     for i in range(1, words):
