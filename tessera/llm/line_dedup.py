@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.skew import join_on_counted_key
+from tessera.llm.skew import cell_of, hashed_cells, join_on_counted_key
 from tessera.runtime import reliable_checkpoint
 from tessera.sources.tables import read_table
 
 
-def _half_keys(line: Column) -> Column:
-    """Hashes of the beginning and end of a line, at the lengths at which a line
-    one edit away has the same beginning or end: an edit leaves half of the
-    longer line as it is."""
-    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    half, longer = F.floor(words / 2).cast("int"), F.floor((words + 1) / 2).cast("int")
-    part = lambda n: F.call_function("substring_index", line, F.lit(" "), n)
-    both = lambda n: [F.xxhash64(F.lit("begin"), n, part(n)), F.xxhash64(F.lit("end"), n, part(-n))]
-    return F.when(half == longer, F.array(*both(half))).otherwise(F.array(*both(half), *both(longer)))
+def _halves(lines: DataFrame) -> DataFrame:
+    """``(line, half)``: hashes of the beginning and end of ``lines (line, text, n)`` of
+    ``n`` words, at the lengths at which a line one edit away has the same
+    beginning or end, as an edit leaves half of the longer line as it is."""
+    part = lambda n: F.call_function("substring_index", "text", F.lit(" "), n)
+    half = F.col("half")
+    return (lines.select("line", "text", F.explode(F.array_distinct(F.array(
+                F.floor(F.col("n") / 2), F.floor((F.col("n") + 1) / 2)).cast("array<int>"))).alias("half"))
+            .select("line", F.explode(F.array(F.xxhash64(F.lit("begin"), half, part(half)),
+                                              F.xxhash64(F.lit("end"), half, part(-half)))).alias("half")))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """All variants of ``lines (line, at, words)`` within one edited word, hashed:
-    ``(line, at, key, role, i)``.
+    """All variants of ``lines (line, words)`` within one edited word, hashed:
+    ``(line, key, role, i)``.
 
     Role ``s`` leaves a gap for word ``i``, so two lines that differ in that word
     only agree; ``d`` is the line without word ``i`` and ``f`` the line itself, so a
     line agrees with one that has a word more.  Hashes are sums over the words
     by position, so a line of n words costs n steps."""
-    n = F.size("words")
     number = lambda word, at: F.shiftrightunsigned(F.xxhash64(word, at), 24)
     order = Window.partitionBy("line").orderBy("i")
     before, whole = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("line")
-    by_word = (lines.select("line", "at", n.alias("n"), F.posexplode("words").alias("i", "word"))
-               .withColumn("here", number("word", F.col("i")))
-               .withColumn("moved", number("word", F.col("i") - 1))
+    by_word = (lines.select("line", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+               .select("line", "n", "i", number("word", F.col("i")).alias("here"),
+                       number("word", F.col("i") - 1).alias("moved"))
                .withColumn("left", F.coalesce(F.sum("here").over(before), F.lit(0)))
                .withColumn("left_moved", F.coalesce(F.sum("moved").over(before), F.lit(0)))
                .withColumn("all", F.sum("here").over(whole))
@@ -46,21 +46,26 @@ def _variants(lines: DataFrame) -> DataFrame:
     itself = F.when(F.col("i") == 0, F.struct(F.xxhash64(F.lit("d"), "n", "all").alias("key"), F.lit("f").alias("role")))
     made = F.array(F.struct(gap.alias("key"), F.lit("s").alias("role")),
                    F.struct(shorter.alias("key"), F.lit("d").alias("role")), itself)
-    return (by_word.select("line", "at", "i", F.explode(made).alias("v")).filter("v is not null")
-            .select("line", "at", "v.key", "v.role", "i"))
+    return (by_word.select("line", "i", F.explode(made).alias("v")).filter("v is not null")
+            .select("line", "v.key", "v.role", "i"))
 
 
 def _earlier_near_lines(lines: DataFrame) -> DataFrame:
     """``line`` of those ``lines (line, at, words)`` that an earlier one equals up
     to one word added, removed or replaced."""
-    variants = reliable_checkpoint(_variants(lines))
-    total = max(variants.count(), 1)
+    variants = _variants(lines)
+    shared = reliable_checkpoint(
+        variants.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("key"))
+    matched = reliable_checkpoint(
+        variants.join(hashed_cells(shared, "key"), cell_of("key") == F.col("_cell"), "left_semi")
+        .join(lines.select("line", "at"), "line"))
+    total = max(matched.count(), 1)
     first = lambda role: F.min(F.when(F.col("role") == role, F.struct("at", "i", "line")))
-    shared = (variants.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first("s").alias("s"),
-                                          first("d").alias("d"), first("f").alias("f"))
-              .filter("n > 1"))
+    groups = reliable_checkpoint(
+        matched.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first("s").alias("s"),
+                                   first("d").alias("d"), first("f").alias("f")).filter("n > 1"))
     match = F.when(F.col("role") == "s", F.col("s")).when(F.col("role") == "d", F.col("f")).otherwise(F.col("d"))
-    pairs = (join_on_counted_key(variants, shared, "key", "n", total)
+    pairs = (join_on_counted_key(matched, groups, "key", "n", total)
              .withColumn("match", match).filter("match.at < at")
              .select("line", "role", "i", F.col("match.line").alias("other"), F.col("match.i").alias("j"))
              .distinct())
@@ -101,29 +106,32 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
         F.min(F.struct("doc", "no")).alias("at"), F.count(F.lit(1)).alias("n")).select("line", "at.*", "n"))
     total = classes.agg(F.sum("n")).first()[0] or 1
 
-    long = F.size(F.split("text", " ", min_words)) >= min_words
-    halves = lines.filter(long).select("line", F.explode(_half_keys(F.col("text"))).alias("half"))
-    shared = (halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
-              .filter("a <> b").select("half", "n"))
-    likely = (join_on_counted_key(halves, reliable_checkpoint(shared), "half", "n", 3 * total)
-              .select("line").distinct().join(classes, "line")
-              .groupBy("doc").agg(F.collect_list("no").alias("asked")))
+    words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    halves = _halves(lines.select("line", "text", words.alias("n")).filter(F.col("n") >= min_words))
+    shared = reliable_checkpoint(
+        halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
+        .filter("a <> b").select("half", "n"))
+    likely = reliable_checkpoint(join_on_counted_key(halves, shared, "half", "n", 3 * total)
+                                 .select("line").distinct().join(classes.drop("n"), "line"))
     expanded = reliable_checkpoint(
-        texts.join(likely, "doc").select("doc", F.split("text", "\n").alias("lines"), F.explode("asked").alias("no"))
-        .select(F.struct("doc", "no").alias("at"), F.get("lines", F.col("no")).alias("text")).filter("text is not null")
-        .select(F.xxhash64("text").alias("line"), "at", F.split("text", " ").alias("words")).dropDuplicates(["line"]))
+        lines.join(hashed_cells(likely, "line"), cell_of("line") == F.col("_cell"), "left_semi")
+        .join(likely, ["line", "doc", "no"])
+        .select("line", F.struct("doc", "no").alias("at"), F.split("text", " ").alias("words")).dropDuplicates(["line"]))
     near = _earlier_near_lines(expanded).withColumn("near", F.lit(True))
 
-    repeated = (classes.join(near, "line", "left").filter("n > 1 or near")
+    repeated = reliable_checkpoint(classes.join(near, "line", "left").filter("n > 1 or near")
                 .select("line", "n", F.struct("doc", "no").alias("first"), "near"))
-    removed = (join_on_counted_key(lines.select("line", "doc", "no"), repeated, "line", "n", total)
-               .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
-               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("no").alias("_removed")))
+    removed = reliable_checkpoint(
+        join_on_counted_key(lines.select("line", "doc", "no"), repeated, "line", "n", total)
+        .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
+        .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("no").alias("_removed")))
     kept = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("_removed", no))
     left = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (documents.join(removed, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", left)
-            .filter(F.col("_removed").isNull() | (F.trim(F.translate("text", "\n", " ")) != ""))
-            .select(*documents.columns))
+    cells, own = hashed_cells(removed, "_doc"), cell_of("doc_id") == F.col("_cell")
+    changed = (documents.join(cells, own, "left_semi").join(removed, F.col("doc_id") == F.col("_doc"), "left")
+               .withColumn("text", left)
+               .filter(F.col("_removed").isNull() | (F.trim(F.translate("text", "\n", " ")) != "")))
+    return documents.join(cells, own, "left_anti").unionByName(changed.select(*documents.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

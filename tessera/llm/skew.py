@@ -24,3 +24,19 @@ def join_on_counted_key(rows: DataFrame, lookup: DataFrame, key: str, count_col:
     light = lookup.filter(F.col(count_col) < limit).drop(count_col)
     return (rows.join(heavy, key)
             .unionByName(rows.join(heavy.select(key), key, "left_anti").join(light, key)))
+
+
+#: Cells of ``hashed_cells``; a table of that many numbers is always small.
+CELLS = 1 << 20
+
+
+def cell_of(key: str):
+    """Cell of a key, for comparison with ``hashed_cells``."""
+    return F.pmod(F.xxhash64(key), F.lit(CELLS)).alias("_cell")
+
+
+def hashed_cells(keys: DataFrame, key: str) -> DataFrame:
+    """The cells that ``keys`` fall into, to be broadcast: rows in other cells
+    can't match and need no shuffle.  The more keys there are, the fewer rows this
+    spares; which rows match is always for a join on the key to tell."""
+    return F.broadcast(keys.select(cell_of(key)).distinct())
