@@ -149,7 +149,8 @@ def single_unit_training(spark: SparkSession, tables_dir: str, loss: str = "logi
     train = _rows01(training_rows(spark, tables_dir))
     ranked = rank_within(train.withColumn("_g", F.lit(0)), "_g", ["example_id"], "_r")
     batched = ranked.withColumn("step", F.floor((F.col("_r") - 1) / batch_size).cast("int"))
-    steps = int(batched.agg(F.max("step")).first()[0] or -1) + 1
+    last = batched.agg(F.max("step")).first()[0]
+    steps = 0 if last is None else int(last) + 1
     if loss == "logistic":
         entries = sgd.explode_examples(batched, keep=["step"], bias=True)
         rule = sgd.logistic_01

@@ -24,7 +24,10 @@ def current_weights(spark: SparkSession, weights_path: str,
     """``(idx, weight, batch_id)``: the latest version of every touched index."""
     try:
         versions = spark.read.parquet(weights_path)
-    except AnalysisException:
+    except AnalysisException as e:
+        # Nothing written yet, or only the leftovers of a broken-off first write.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], "idx bigint, weight double, batch_id bigint")
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
@@ -33,19 +36,12 @@ def current_weights(spark: SparkSession, weights_path: str,
                  F.max("batch_id").cast("bigint").alias("batch_id")))
 
 
-def _version_written(spark: SparkSession, weights_path: str, batch_id: int) -> bool:
-    try:
-        spark.read.parquet(f"{weights_path}/batch_id={batch_id}").limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def online_step(spark: SparkSession, batch: DataFrame, batch_id: int, weights_path: str,
                 eta: float = 0.01) -> None:
-    """Apply one step for ``batch`` and write the touched weights as a version."""
-    if _version_written(spark, weights_path, batch_id):
-        return
+    """Apply one step for ``batch`` and write the touched weights as a version.
+
+    A replayed batch starts from the versions before it and writes the same
+    weights again, whatever a broken-off attempt has left."""
     w = current_weights(spark, weights_path, before=batch_id).select("idx", "weight")
     entries = sgd.explode_examples(batch).persist()
     cur = entries.join(w, "idx", "left").withColumn(
@@ -55,7 +51,7 @@ def online_step(spark: SparkSession, batch: DataFrame, batch_id: int, weights_pa
                           .alias("c"))
     new = (cur.join(coef, "rid").groupBy("idx")
            .agg((F.first("w") + F.lit(eta) * F.sum(F.col("c") * F.col("val"))).alias("weight")))
-    new.write.mode("ignore").parquet(f"{weights_path}/batch_id={batch_id}")
+    new.write.mode("append").parquet(f"{weights_path}/batch_id={batch_id}")
     entries.unpersist()
 
 

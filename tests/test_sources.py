@@ -19,7 +19,7 @@ def write(path, body, mode="w"):
 
 def test_edge_list_skips_comments_blank_and_short_lines(spark):
     path = write(os.path.join(scratch(), "edges.txt"),
-                 "# Directed graph\r\n# FromNodeId\tToNodeId\r\n3\t1\r\n3   2\n\n  \t\n7\n4\t3\textra\n   # note\n")
+                 "# a header\r\n# from\tto\r\n3\t1\r\n3   2\n\n  \t\n7\n4\t3\textra\n   # note\n")
     got = sorted(tuple(r) for r in text.read_edge_list(spark, path).collect())
     assert got == [(3, 1), (3, 2), (4, 3)]
 
