@@ -18,11 +18,12 @@ Scale design
 Repeated edges are collapsed into ``(src, dst, mult)`` once.  A hub page can
 own a large share of all edges, so every source's edges are spread over
 ``ceil(distinct targets / split_rows)`` salt buckets and its rank row is
-replicated once per bucket before the join; no task ever holds more than about
-``split_rows`` edges of one source.  The salted edge table is hash-partitioned
-on ``(src, salt)`` and cached, so each round shuffles only the rank table and
-the partially aggregated contributions.  Hot targets are handled by the
-map-side partial sum of the ``groupBy(dst)``.
+replicated once per bucket before the join; in the rounds no task holds more
+than about ``split_rows`` edges of one source.  Joining the source's degree to
+its edges beforehand splits hubs too (``joins.spread_join``).  The salted edge
+table is hash-partitioned on ``(src, salt)`` and cached, so each round shuffles
+only the rank table and the partially aggregated contributions.  Hot targets
+are handled by the map-side partial sum of the ``groupBy(dst)``.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.numeric import stable_bucket
+from tessera.operators.joins import spread_join
 from tessera.runtime import Materializer, reliable_checkpoint
 
 TELEPORT = 0.15
@@ -63,26 +65,21 @@ def distinct_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> D
 def vertex_degrees(pairs: DataFrame) -> DataFrame:
     """Per-vertex statistics from ``(src, dst, mult)`` in one aggregation.
 
-    Returns ``(id, out_degree, distinct_targets, has_in)``; sinks get 0 and
-    vertices that are only sources get ``has_in = false``.
+    Returns ``(id, out_degree, distinct_targets)``; sinks get 0.
     """
     out_side = pairs.select(
-        F.col("src").alias("id"), F.col("mult").alias("o"),
-        F.lit(1).alias("t"), F.lit(False).alias("i"))
+        F.col("src").alias("id"), F.col("mult").alias("o"), F.lit(1).alias("t"))
     in_side = pairs.select(
-        F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("o"),
-        F.lit(0).alias("t"), F.lit(True).alias("i"))
+        F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("o"), F.lit(0).alias("t"))
     return (out_side.unionByName(in_side)
             .groupBy("id")
             .agg(F.sum("o").alias("out_degree"),
-                 F.sum("t").cast("bigint").alias("distinct_targets"),
-                 F.max("i").alias("has_in")))
+                 F.sum("t").cast("bigint").alias("distinct_targets")))
 
 
 def out_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(id, out_degree, distinct_targets)`` for every vertex; sinks get 0."""
-    return (vertex_degrees(edge_multiplicity(edges, src, dst))
-            .select("id", "out_degree", "distinct_targets"))
+    return vertex_degrees(edge_multiplicity(edges, src, dst))
 
 
 def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -93,14 +90,10 @@ def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
 
 
 def transition_weights(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(src, dst, weight)``: each distinct edge weighted 1 / distinct targets of src.
-
-    The join on ``src`` is skewed for hub pages; adaptive execution splits the
-    skewed partitions (both sides arrive through a shuffle).
-    """
+    """``(src, dst, weight)``: each distinct edge weighted 1 / distinct targets of src."""
     pairs = _edges(edges, src, dst).distinct()
     fan = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    return (pairs.join(fan, "src")
+    return (spread_join(pairs, fan, "src", by="dst")
             .select("src", "dst", (F.lit(1.0) / F.col("n")).alias("weight")))
 
 
@@ -112,25 +105,19 @@ def in_link_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     """
     pairs = edge_multiplicity(edges, src, dst)
     deg = pairs.groupBy("src").agg(F.sum("mult").alias("d"))
-    return (pairs.join(deg, "src")
+    return (spread_join(pairs, deg, "src", by="dst")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum("mult").alias("n_in"),
                  F.count(F.lit(1)).alias("n_sources"),
                  F.sum(F.col("mult") / F.col("d")).alias("in_weight")))
 
 
-def _salted_edges(pairs: DataFrame, stats: DataFrame, split_rows: int) -> DataFrame:
-    """``(src, salt, dst, w, dst_nb)`` with ``w = mult / out_degree(src)``."""
-    src_side = stats.where(F.col("nb") > 0).select(
-        F.col("id").alias("src"), F.col("out_degree").alias("deg"), F.col("nb").alias("src_nb"))
-    dst_side = stats.select(F.col("id").alias("dst"), F.col("nb").alias("dst_nb"))
-    return (pairs.join(src_side, "src")
-            .join(dst_side, "dst")
-            .select("src",
-                    stable_bucket(F.col("dst"), F.col("src_nb")).cast("int").alias("salt"),
-                    "dst",
-                    (F.col("mult") / F.col("deg")).alias("w"),
-                    "dst_nb"))
+def _salted_edges(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+    """``(src, salt, dst, w)`` with ``w = mult / out_degree(src)``."""
+    sources = stats.where(F.col("nb") > 0).select(F.col("id").alias("src"), "out_degree", "nb")
+    return (spread_join(pairs, sources, "src", by="dst")
+            .select("src", stable_bucket(F.col("dst"), F.col("nb")).cast("int").alias("salt"), "dst",
+                    (F.col("mult") / F.col("out_degree")).alias("w")))
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
@@ -156,8 +143,9 @@ def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
         pairs = pairs.withColumn("mult", F.lit(1).cast("bigint"))
     stats = (vertex_degrees(pairs)
              .withColumn("nb", F.ceil(F.col("distinct_targets") / F.lit(split_rows)).cast("int"))
+             .repartition(parts, "id")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    salted = (_salted_edges(pairs, stats, split_rows)
+    salted = (_salted_edges(pairs, stats)
               .repartition(parts, "src", "salt")
               .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -165,7 +153,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
     ranks = stats.select("id", "nb", F.lit(start).alias("rank"))
     if mode == "reached":
         ranks = ranks.where(F.col("nb") > 0)
-    no_in = stats.where(~F.col("has_in")).select("id", "nb", F.lit(TELEPORT).alias("rank"))
+    buckets = stats.select("id", "nb")
 
     keep = Materializer(spark, checkpoint_every, lazy=True)
     ranks = keep(ranks)
@@ -176,13 +164,11 @@ def pagerank(edges: DataFrame, iterations: int = 10, mode: str = "all",
                           "rank"))
         received = (salted.join(copies, ["src", "salt"])
                     .groupBy("dst")
-                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s"),
-                         F.max("dst_nb").alias("nb"))
-                    .select(F.col("dst").alias("id"), "nb",
-                            (F.lit(TELEPORT) + F.lit(DAMPING) * F.col("s")).alias("rank")))
-        if mode != "reached":
-            received = received.unionByName(no_in)
-        ranks = keep(received)
+                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+                    .withColumnRenamed("dst", "id"))
+        ranks = keep(buckets.join(received, "id", "inner" if mode == "reached" else "left")
+                     .select("id", "nb", (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("s", F.lit(0.0)))
+                             .alias("rank")))
     if keep.generation % keep.every:
         ranks = reliable_checkpoint(ranks)
     salted.unpersist()

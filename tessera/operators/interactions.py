@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
-
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 INTERACTION_SCHEMA = "user_a string, user_b string, ts string, interaction string"
@@ -52,14 +50,15 @@ def interaction_targets(events: DataFrame, kind: str = "MT") -> DataFrame:
 def watched_user_counts(events: DataFrame, users: DataFrame, user_col: str = "user_id") -> DataFrame:
     """``(user_a, n)``: non-NULL interactions made by each listed user.
 
-    A semi join keeps a user listed twice from counting twice.  The static
-    list is broadcast only after its size is checked; the hot-user skew on
-    ``user_a`` is absorbed by the partial aggregation before the shuffle.
+    A semi join keeps a user listed twice from counting twice.  A batch counts
+    before it joins, so a busy user arrives at the join as one row; a stream
+    joins first, so that it keeps state for listed users only.
     """
-    listed = broadcast_if_small(users.select(F.col(user_col).alias("user_a")).distinct())
-    return (events.join(listed, "user_a", "left_semi")
-            .groupBy("user_a")
-            .agg(F.count("interaction").alias("n")))
+    listed = users.select(F.col(user_col).alias("user_a")).distinct()
+    count = lambda rows: rows.groupBy("user_a").agg(F.count("interaction").alias("n"))
+    if events.isStreaming:
+        return count(events.join(listed, "user_a", "left_semi"))
+    return count(events).join(listed, "user_a", "left_semi")
 
 
 def distinct_endpoints(events: DataFrame, a: str = "user_a", b: str = "user_b",

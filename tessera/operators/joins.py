@@ -1,19 +1,24 @@
-"""Join helpers that keep broadcasts behind a checked size bound."""
+"""Joins whose hot keys do not land in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from tessera.functions.numeric import stable_bucket
 
+#: Slices that the rows of one key are dealt into.
+SLICES = 256
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
 
-    Larger inputs are returned unchanged and joined with a shuffle, where
-    adaptive execution can still pick a broadcast from runtime sizes.
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``lookup``, which has at most one row per ``key``.
+
+    The rows of each key are dealt into ``SLICES`` slices by a hash of column ``by``,
+    and the key's row of ``lookup`` is repeated once for each slice that occurs.  So a
+    key that holds much of the table is joined by many tasks, while a rare key
+    costs no more copies than it has rows.  ``how`` is ``inner`` or ``left``.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sliced = rows.withColumn("_slice", stable_bucket(F.col(by), SLICES))
+    copies = sliced.select(key, "_slice").distinct().join(lookup, key)
+    return sliced.join(copies, [key, "_slice"], how).drop("_slice")

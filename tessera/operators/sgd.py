@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import sigmoid, stable_symmetric
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.joins import spread_join
 from tessera.runtime import Materializer
 
 BIAS_INDEX = -1
@@ -73,13 +73,11 @@ def score(rows: DataFrame, weights: DataFrame, id_col: str = "example_id",
     """``(id, margin)``: sum of value x weight over each row's pairs.
 
     Untouched indices take their initial value; a row without features has
-    margin 0 (plus the bias weight when ``bias``).  The weight table is
-    broadcast only after its size is checked; otherwise the hot numeric
-    indices are split by adaptive skew-join handling.
+    margin 0 (plus the bias weight when ``bias``).  Indices
+    that nearly every row holds are joined by many tasks.
     """
     entries = explode_examples(rows, id_col, "label", bias=bias)
-    w = broadcast_if_small(weights.select("idx", "weight"))
-    joined = entries.join(w, "idx", "left")
+    joined = spread_join(entries, weights.select("idx", "weight"), "idx", by="rid", how="left")
     wt = F.coalesce(F.col("weight"), initial_weight(F.col("idx"), init, seed))
     sums = joined.groupBy("rid").agg(F.sum(F.col("val") * wt).alias("s"))
     return (rows.select(F.col(id_col).alias("rid"))
@@ -247,7 +245,7 @@ def fit_local(entries: DataFrame, eta: float, workers: int, weights: DataFrame |
     spark = entries.sparkSession
     w = weights if weights is not None else empty_weights(spark)
     start = F.coalesce(F.col("weight"), initial_weight(F.col("idx"), init, seed))
-    staged = (entries.join(broadcast_if_small(w), "idx", "left")
+    staged = (spread_join(entries, w, "idx", by="rid", how="left")
               .select("worker", "pos", "rid", "y", "idx", "val", start.alias("w0")))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
