@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.sampling import hashed_sample
 from tessera.runtime import reliable_checkpoint
 from tessera.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def licence_notices(documents: DataFrame, notices: dict[str, list[str]] | None =
     # Every notice has one of these words, and a confirmed paragraph most of them.
     telling = "(?i)licen[sc]|permi|redistribut|copyright|\\bcc\\b|governed"
     likely = paragraphs.filter(F.col("text").rlike(telling)).withColumn("grams", _ngrams(F.col("text")))
-    plain = (documents.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+    plain = (hashed_sample(documents.select("doc_id", "text"), SAMPLE_ROWS, "doc_id")
              .select(F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("text")).limit(SAMPLE_ROWS)
              .select(F.lit(len(notices)).alias("number"), _ngrams(F.col("text")).alias("grams"))
              .filter(F.greatest(*[overlap(F.col("grams"), t) for t in templates]) < 0.3))
