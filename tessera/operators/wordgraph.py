@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import distinct_tokens, tokens, tokens_or_empty
+from tessera.operators.joins import spread_join
 
 
 def vertex_word_counts(vertices: DataFrame, id_col: str = "vertex_id",
@@ -74,6 +75,37 @@ def triplets(vertices: DataFrame, edges: DataFrame, id_col: str = "vertex_id",
             .select("src", "dst", "words", "src_words", "dst_words"))
 
 
+def audit_edges(vertices: DataFrame, edges: DataFrame, id_col: str = "vertex_id",
+                words_col: str = "words") -> DataFrame:
+    """Stored edges checked against the words of their endpoints:
+    ``(src, dst, n_rows, known, has_reverse, lost, stale)``, one row per edge.
+
+    ``known`` tells whether both endpoints are vertices and ``has_reverse`` whether
+    the edge back is stored too.  ``lost`` has the words both endpoints share that
+    are not on the edge, ``stale`` those on the edge that they do not share;
+    an edge from a vertex to itself should have none.
+    """
+    words = lambda df, *keys: df.select(*keys, F.posexplode_outer(tokens(words_col)).alias("at", "word"))
+    row = F.coalesce(F.col("at"), F.lit(0)) == 0
+    own = words(edges, "src", "dst").withColumn("own", F.lit(True))
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(0).alias("at"),
+                        F.lit(None).cast("string").alias("word"), F.lit(False).alias("own"))
+    stored = (own.unionByName(back).groupBy("src", "dst")
+              .agg(F.count_if(row & F.col("own")).alias("n_rows"), F.bool_or(~F.col("own")).alias("has_reverse"),
+                   F.collect_set("word").alias("stored"))
+              .where("n_rows > 0"))
+    sets = words(vertices, F.col(id_col).alias("id")).groupBy("id").agg(F.collect_set("word").alias("w"))
+    side = lambda end: sets.select(F.col("id").alias(end), F.col("w").alias(f"{end}_w"))
+    both = spread_join(spread_join(stored, side("src"), "src", "dst", "left"), side("dst"), "dst", "src", "left")
+    known = F.col("src_w").isNotNull() & F.col("dst_w").isNotNull()
+    true = F.when(known & (F.col("src") != F.col("dst")), F.array_intersect("src_w", "dst_w")).otherwise(
+        F.array().cast("array<string>"))
+    return (both.withColumn("true", true)
+            .select("src", "dst", "n_rows", known.alias("known"), "has_reverse",
+                    F.sort_array(F.array_except("true", "stored")).alias("lost"),
+                    F.sort_array(F.array_except("stored", "true")).alias("stale")))
+
+
 def _sized_edges(edges: DataFrame, sizes: DataFrame) -> DataFrame:
     """Edges with both endpoint sizes; edges with a missing endpoint drop out."""
     s = sizes.select(F.col("id").alias("src"), F.col("n_words").alias("n_src"))

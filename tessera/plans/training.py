@@ -50,19 +50,31 @@ def gradient_descent_logistic(spark: SparkSession, tables_dir: str, iterations:
     return sgd.gradient_descent(_rows01(training_rows(spark, tables_dir)), iterations, 0.01)
 
 
-def _test_curve(spark: SparkSession, tables_dir: str, weights: DataFrame,
-                init: str = "uniform") -> DataFrame:
-    """``(example_id, label, margin, errors_so_far)`` on the test shard, in id
-    order; also writes the error curve every 1000 rows."""
+def _ranked_errors(spark: SparkSession, tables_dir: str, weights: DataFrame,
+                   init: str = "uniform") -> DataFrame:
+    """Test rows with their position in id order and the errors up to there."""
     test = test_rows(spark, tables_dir)
     scored = (sgd.score(test, weights, init=init, seed=SEED)
               .join(test.select("example_id", "label"), "example_id")
               .withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(-1))))
-    ranked = evaluation.errors_so_far(scored, "example_id")
+    return evaluation.errors_so_far(scored, "example_id")
+
+
+def _written_curve(ranked: DataFrame, every: int = 1000) -> DataFrame:
+    """``(n_seen, errors)`` at every so many rows and the last, as written."""
     n = ranked.count()
-    curve = ranked.where(((F.col("pos") - 1) % 1000 == 0) | (F.col("pos") == n))
-    curve.select(F.col("pos").alias("n_seen"), F.col("errors_so_far").alias("errors")) \
-        .write.parquet(scratch_path(spark, "error-curve"))
+    path = scratch_path(ranked.sparkSession, "error-curve")
+    (ranked.where(((F.col("pos") - 1) % every == 0) | (F.col("pos") == n))
+     .select(F.col("pos").cast("bigint").alias("n_seen"), F.col("errors_so_far").alias("errors"))
+     .write.parquet(path))
+    return ranked.sparkSession.read.parquet(path)
+
+
+def _test_curve(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+    """``(example_id, label, margin, errors_so_far)`` on the test shard, in id
+    order; also writes the error curve every 1000 rows."""
+    ranked = _ranked_errors(spark, tables_dir, weights)
+    _written_curve(ranked)
     return ranked.select("example_id", "label", "margin", "errors_so_far")
 
 
@@ -83,9 +95,18 @@ def sync_schedule(rows: DataFrame, steps: int, batch_size: int = 1,
 def sync_sgd_training(spark: SparkSession, tables_dir: str, steps: int = 10_000) -> DataFrame:
     """Batch-1 synchronous SGD on five workers, summed gradients, uniform
     seeded start; the many tiny steps run in one ordered task."""
+    return _test_curve(spark, tables_dir, _sync_weights(spark, tables_dir, steps))
+
+
+def _sync_weights(spark: SparkSession, tables_dir: str, steps: int) -> DataFrame:
     entries = sync_schedule(training_rows(spark, tables_dir), steps, 1)
-    weights = sgd.fit_serial(entries, ETA, init="uniform", seed=SEED)
-    return _test_curve(spark, tables_dir, weights)
+    return sgd.fit_serial(entries, ETA, init="uniform", seed=SEED)
+
+
+def sync_sgd_error_curve(spark: SparkSession, tables_dir: str, every: int = 1000,
+                         steps: int = 10_000) -> DataFrame:
+    """Errors of the synchronously trained model after every so many test rows."""
+    return _written_curve(_ranked_errors(spark, tables_dir, _sync_weights(spark, tables_dir, steps)), every)
 
 
 def minibatch_sgd_training(spark: SparkSession, tables_dir: str,
@@ -142,10 +163,9 @@ def async_sgd_training(spark: SparkSession, tables_dir: str, chunks: int = 10) -
             .select("example_id", "label", "margin"))
 
 
-def single_unit_training(spark: SparkSession, tables_dir: str, loss: str = "logistic",
-                         batch_size: int = 100) -> DataFrame:
-    """One linear unit with bias and sigmoid output, trained for one epoch on
-    batches of 100 rows in example_id order (mean gradient, rate 0.01)."""
+def _unit_margins(spark: SparkSession, tables_dir: str, loss: str, batch_size: int) -> DataFrame:
+    """``(example_id, label, margin)`` of the test rows for a linear unit with bias,
+    trained for one epoch on batches in example_id order (summed gradient)."""
     train = _rows01(training_rows(spark, tables_dir))
     ranked = rank_within(train.withColumn("_g", F.lit(0)), "_g", ["example_id"], "_r")
     batched = ranked.withColumn("step", F.floor((F.col("_r") - 1) / batch_size).cast("int"))
@@ -159,12 +179,27 @@ def single_unit_training(spark: SparkSession, tables_dir: str, loss: str = "logi
         entries = sgd.explode_examples(pm1, keep=["step"], bias=True)
         rule = sgd.squared_hinge_pm1
     weights = sgd.fit_steps(entries.select("step", "rid", "y", "idx", "val"), steps, ETA, rule,
-                            init="zero", mean=True)
+                            init="zero")
     test = _rows01(test_rows(spark, tables_dir))
     margin = sgd.score(test, weights, init="zero", bias=True)
     return (margin.join(test.select("example_id", "label"), "example_id")
-            .select("example_id", F.col("label").cast("int").alias("label"),
-                    F.expr("1 / (1 + exp(-margin))").alias("probability"))
+            .select("example_id", F.col("label").cast("int").alias("label"), "margin"))
+
+
+def relu_unit_training(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
+    """One linear unit with bias, trained with the squared hinge loss on its margin;
+    the ``output`` for a test row is the margin, or 0 where that is negative."""
+    return (_unit_margins(spark, tables_dir, "squared_hinge", batch_size)
+            .select("example_id", "label", F.greatest("margin", F.lit(0.0)).alias("output"))
+            .withColumn("prediction", (F.col("output") > 0).cast("int")))
+
+
+def single_unit_training(spark: SparkSession, tables_dir: str, loss: str = "logistic",
+                         batch_size: int = 100) -> DataFrame:
+    """One linear unit with bias and sigmoid output, trained for one epoch on
+    batches of 100 rows in example_id order (summed gradient, rate 0.01)."""
+    return (_unit_margins(spark, tables_dir, loss, batch_size)
+            .select("example_id", "label", F.expr("1 / (1 + exp(-margin))").alias("probability"))
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
 
 

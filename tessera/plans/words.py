@@ -30,6 +30,22 @@ built AS (SELECT a.id AS src, b.id AS dst, list_sort(list(a.word)) AS words
           FROM k a JOIN k b ON a.word = b.word AND a.id <> b.id
           GROUP BY a.id, b.id)"""
 
+STORED_EDGE_AUDIT_SQL = f"""
+WITH v AS (SELECT vertex_id AS id, list_distinct(flatten(list(coalesce({_tokens_sql('words')}, [])))) AS w
+           FROM word_sets GROUP BY vertex_id),
+e AS (SELECT src, dst, count(*) AS n_rows,
+             list_distinct(flatten(list(coalesce({_tokens_sql('words')}, [])))) AS stored
+      FROM word_edges GROUP BY src, dst),
+t AS (SELECT e.*, a.id IS NOT NULL AND b.id IS NOT NULL AS known, r.src IS NOT NULL AS has_reverse,
+             CASE WHEN a.id <> b.id THEN list_intersect(a.w, b.w) ELSE [] END AS shared
+      FROM e LEFT JOIN v a ON a.id = e.src LEFT JOIN v b ON b.id = e.dst
+      LEFT JOIN e r ON r.src = e.dst AND r.dst = e.src)
+SELECT src, dst, n_rows, known, has_reverse,
+       list_sort(list_filter(shared, lambda x: NOT list_contains(stored, x))) AS lost,
+       list_sort(list_filter(stored, lambda x: NOT list_contains(shared, x))) AS stale
+FROM t
+"""
+
 SHARED_WORD_EDGES_SQL = f"WITH {SHARED_EDGES_CTE}\nSELECT src, dst, words FROM built"
 
 LARGER_SOURCE_EDGE_COUNT_SQL = f"""
@@ -102,6 +118,13 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_edges")
 
 
+def stored_edge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored edges with words their endpoints don't share or lack, unknown ends
+    and missing reverse edges."""
+    return wordgraph.audit_edges(read_table(spark, tables_dir, "word_sets"),
+                                 read_table(spark, tables_dir, "word_edges"))
+
+
 def shared_word_edges(spark: SparkSession, tables_dir: str, max_df: int | None = 20) -> DataFrame:
     """Edges each way between word sets sharing a word found on at most max_df sets."""
     return wordgraph.shared_word_edges(_vertices(spark, tables_dir), max_df)

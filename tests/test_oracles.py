@@ -19,6 +19,10 @@ CASES = [
     (words.shared_word_edges, words.SHARED_WORD_EDGES_SQL),
     (words.word_graph_report, words.WORD_GRAPH_REPORT_SQL),
     (words.edge_triplets, words.EDGE_TRIPLETS_SQL),
+    (words.stored_edge_audit, words.STORED_EDGE_AUDIT_SQL),
+    (logs.task_timeline_lines, logs.TASK_TIMELINE_LINES_SQL),
+    (logs.job_peak_parallelism, logs.JOB_PEAK_PARALLELISM_SQL),
+    (logs.run_cost_report, logs.RUN_COST_REPORT_SQL),
     (logs.task_timeline_report, logs.TASK_TIMELINE_REPORT_SQL),
     (logs.cluster_io_totals, logs.CLUSTER_IO_TOTALS_SQL),
     (examples.to_dense_vectors, examples.TO_DENSE_VECTORS_SQL),

@@ -46,6 +46,6 @@ def test_single_unit_trains_on_few_rows(spark, rows):
     for at in range(0, rows, 100):
         part = slice(at, min(at + 100, rows))
         error = y[part] - 1 / (1 + np.exp(-(x[part] @ w + b)))
-        w, b = w + 0.01 * (error @ x[part]) / len(error), b + 0.01 * error.mean()
+        w, b = w + 0.01 * (error @ x[part]), b + 0.01 * error.sum()
     got = single_unit_training(spark, path).first()
     assert got.probability == pytest.approx(1 / (1 + np.exp(-(x[rows] @ w + b))), abs=1e-9)

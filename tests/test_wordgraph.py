@@ -53,3 +53,12 @@ def test_count_containing(spark):
     df = spark.createDataFrame([("aa",), ("ab",), ("B",), (None,)], "value string")
     got = {r["needle"]: (r["n_rows"], r["total_rows"]) for r in wg.count_containing(df, "value").collect()}
     assert got == {"a": (2, 4), "b": (1, 4)}
+
+
+def test_audit_edges(spark, vertices):
+    edges = spark.createDataFrame(
+        [(1, 2, "ash fir"), (1, 2, "ash  ash"), (2, 1, None), (1, 9, "elm"), (4, 4, "yew")],
+        "src bigint, dst bigint, words string")
+    got = {(r.src, r.dst): tuple(r)[2:] for r in wg.audit_edges(vertices, edges).collect()}
+    assert got == {(1, 2): (2, True, True, ["birch"], ["fir"]), (2, 1): (1, True, True, ["ash", "birch"], []),
+                   (1, 9): (1, False, False, [], ["elm"]), (4, 4): (1, True, True, [], ["yew"])}
