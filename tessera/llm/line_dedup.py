@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or up to one word, across documents."""
+"""Removing lines that repeat, exactly or up to a tenth of their words, across documents."""
 
 from __future__ import annotations
 
@@ -83,9 +83,90 @@ def _earlier_near_lines(lines: DataFrame) -> DataFrame:
     return compared.filter(near).select("line").distinct()
 
 
+#: Word pairs known as common, at most; one line in so many is counted for them.
+COMMON_PAIRS, COUNTED_LINES = 2_000, 20
+#: Lines from this length on may differ in more than one word.
+LONG_LINE = 20
+
+
+def _word_pairs(words: Column) -> Column:
+    """Hashes of the pairs of neighbouring words, the last word standing with the end
+    of the line.  Pairs of long words, which are rare, have the smaller numbers."""
+    size = lambda a, b: F.octet_length(a) + F.coalesce(F.octet_length(b), F.lit(0))
+    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: (
+        F.shiftrightunsigned(F.xxhash64(a, b), 16) - F.shiftleft(size(a, b).cast("long"), 48))))
+
+
+def _rare_pairs(lines: DataFrame) -> DataFrame:
+    """``(line, n, keys)`` for ``lines (line, n, text)`` of ``n`` words: so many of a line's
+    word pairs, rare ones first, that lines with a tenth of their words edited share one.
+
+    An edit takes two pairs from a line at most, and a line of n words is at most
+    n / 9 edits from a longer one.  So of the first 2 n / 9 + 1 pairs, in an order
+    that is the same for all lines, two such lines have one in common."""
+    lines = lines.select("line", "n", F.split("text", " ").alias("words"))
+    pairs = _word_pairs(F.col("words"))
+    common = [r.key for r in lines.filter(F.pmod("line", F.lit(COUNTED_LINES)) == 0).select(F.explode(pairs).alias("key"))
+              .groupBy("key").count().filter("count > 2").orderBy(F.desc("count"), "key").limit(COMMON_PAIRS).collect()]
+    last = F.transform(pairs, lambda key: F.when(key.isin(common), key + (1 << 62)).otherwise(key)) if common else pairs
+    return lines.select("line", "n", F.slice(F.sort_array(last), 1, 2 * F.floor(F.col("n") / 9).cast("int") + 1).alias("keys"))
+
+
+def _as_letters(words: Column, seed: int) -> Column:
+    """A string with one letter for each word, out of a million, for ``levenshtein``."""
+    letter = lambda word: F.lpad(F.hex((1 << 16) + F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(1 << 20))), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-32")
+
+
+def _within_a_tenth(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line`` of those ``pairs (line, other)`` of ``lines (line, n, text)`` whose word edit
+    distance is at most a tenth of the longer line's words."""
+    pairs = reliable_checkpoint(pairs.distinct())
+    used = reliable_checkpoint(pairs.select("line").union(pairs.select("other")).distinct())
+    letters = reliable_checkpoint(
+        lines.join(hashed_cells(used, "line"), cell_of("line") == F.col("_cell"), "left_semi")
+        .join(used, "line", "left_semi").dropDuplicates(["line"]).withColumn("words", F.split("text", " "))
+        .select("line", "n", _as_letters(F.col("words"), 1).alias("one"), _as_letters(F.col("words"), 2).alias("two")))
+    others = (pairs.groupBy("other").agg(F.count(F.lit(1)).alias("rows"))
+              .join(letters.select(F.col("line").alias("other"), F.col("n").alias("m"),
+                                   F.col("one").alias("other_one"), F.col("two").alias("other_two")), "other"))
+    edits = F.floor(F.greatest("n", "m") / 10).cast("int")
+    # Two words can have the same letter, but hardly in both spellings.
+    near = lambda a, b: F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0
+    return (join_on_counted_key(pairs, others, "other", "rows", max(pairs.count(), 1)).join(letters, "line")
+            .filter(near("one", "other_one")).filter(near("two", "other_two")).select("line").distinct())
+
+
+def _earlier_similar_lines(lines: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
+    """``line`` of those long ``lines (line, n, text)`` that an earlier one equals up to a
+    tenth of its words, apart from those in ``known (line)``.
+
+    Lines that share a rare word pair are compared, first with the earliest line that
+    has the pair, then those left with all earlier ones."""
+    keys = reliable_checkpoint(_rare_pairs(lines))
+    rows = keys.select("line", "n", F.explode("keys").alias("key"))
+    shared = reliable_checkpoint(rows.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+                                 .filter("a <> b").select("key"))
+    met = reliable_checkpoint(
+        rows.join(hashed_cells(shared, "key"), cell_of("key") == F.col("_cell"), "left_semi").join(shared, "key")
+        .distinct().join(classes.select("line", F.struct("doc", "no").alias("at")), "line"))
+    close = F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / 10
+    firsts = met.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("at", "line", "n")).alias("first"))
+    left = met.join(known, "line", "left_anti")
+    near = reliable_checkpoint(_within_a_tenth(
+        join_on_counted_key(left, reliable_checkpoint(firsts), "key", "rows", max(met.count(), 1))
+        .withColumn("m", F.col("first.n")).filter("first.at < at").filter(close)
+        .select("line", F.col("first.line").alias("other")), lines))
+    earlier = met.select("key", F.col("line").alias("other"), F.col("n").alias("m"), F.col("at").alias("other_at"))
+    rest = (left.join(near, "line", "left_anti").join(earlier, "key")
+            .filter("other_at < at").filter(close).select("line", "other"))
+    return near.unionByName(_within_a_tenth(rest, lines))
+
+
 def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """``documents`` with every line removed from ``text`` that an earlier line
-    equals, or equals up to one word added, removed or replaced.
+    equals, or equals up to a few words added, removed or replaced: one, or a
+    tenth of the words of the longer line if that is more.
 
     Earlier means a smaller ``doc_id``, or further up in the same text.  Words are
     what stands between single spaces.  Lines of fewer than ``min_words`` words go
@@ -95,9 +176,10 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     have one set of removed lines: what is removed in one by line number is
     removed in all.  All columns stay, whatever their names.
 
-    Near lines meet through a deletion neighbourhood: hashes of all variants
+    Short lines meet through a deletion neighbourhood: hashes of all variants
     with one word left out.  Only lines that share their first or last half with
-    another line can have a match, so only these are expanded.
+    another line can have such a match, so only these are expanded.  Lines of
+    ``LONG_LINE`` words or more meet others through their rarest word pairs.
     """
     texts = documents.select(F.col("doc_id").alias("doc"), "text").filter("doc is not null and text is not null")
     lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text"))
@@ -107,7 +189,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     total = classes.agg(F.sum("n")).first()[0] or 1
 
     words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    halves = _halves(lines.select("line", "text", words.alias("n")).filter(F.col("n") >= min_words))
+    halves = _halves(lines.select("line", "text", words.alias("n")).filter(F.col("n").between(min_words, LONG_LINE - 1)))
     shared = reliable_checkpoint(
         halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
         .filter("a <> b").select("half", "n"))
@@ -117,7 +199,10 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
         lines.join(hashed_cells(likely, "line"), cell_of("line") == F.col("_cell"), "left_semi")
         .join(likely, ["line", "doc", "no"])
         .select("line", F.struct("doc", "no").alias("at"), F.split("text", " ").alias("words")).dropDuplicates(["line"]))
-    near = _earlier_near_lines(expanded).withColumn("near", F.lit(True))
+    one_word = reliable_checkpoint(_earlier_near_lines(expanded))
+    long = lines.select("line", words.alias("n"), "text").filter(F.col("n") >= max(min_words, LONG_LINE - 2))
+    near = (one_word.unionByName(_earlier_similar_lines(long, classes, one_word)).distinct()
+            .withColumn("near", F.lit(True)))
 
     repeated = reliable_checkpoint(classes.join(near, "line", "left").filter("n > 1 or near")
                 .select("line", "n", F.struct("doc", "no").alias("first"), "near"))

@@ -14,13 +14,27 @@ def within_one_word(a, b):
     return a[i + (len(a) == len(b)):] == b[i + 1:]
 
 
+def word_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near(a, b):
+    longer = max(len(a), len(b))
+    return within_one_word(a, b) or (abs(len(a) - len(b)) <= longer // 10 and word_distance(a, b) <= longer // 10)
+
+
 def cleaned(rows, min_words=8):
     seen, out = [], []
     for doc, text in sorted(rows):
         left = []
         for line in text.split("\n"):
             w = line.split(" ") if line.strip(" ") else []
-            again = w and any(w == s or (min(len(w), len(s)) >= min_words and within_one_word(w, s)) for s in seen)
+            again = w and any(w == s or (min(len(w), len(s)) >= min_words and near(w, s)) for s in seen)
             if w:
                 seen.append(w)
             if not again:
@@ -58,5 +72,22 @@ def test_matches_comparison_of_all_lines(spark):
     assert [r.text for r in got.filter("doc_id is null").collect()] == ["two"]
 
 
+def test_long_lines_with_a_tenth_of_their_words_edited(spark):
+    r = random.Random(5)
+    vocabulary = ["a", "the", "of", *[f"w{i}" for i in range(300)]]
+    passage = r.choices(vocabulary, k=15)
+    docs = []
+    for base in range(25):
+        line = r.choices(vocabulary, k=r.randint(3, 60)) + passage
+        for copy in range(6):
+            edited = list(line)
+            for _ in range(r.randint(0, len(line) // 8)):
+                at = r.randrange(len(edited) + 1)
+                edited[at:at + r.choice([0, 1])] = r.choice([[], ["new"], ["b"]])
+            docs.append((base + 25 * copy, " ".join(edited)))
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((d.doc_id, d.text) for d in got) == cleaned(docs)
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
