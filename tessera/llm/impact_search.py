@@ -14,8 +14,9 @@ from tessera.sources.tables import read_table
 
 #: Components held by one shard of the index, and by one block of queries.
 SHARD_VALUES, BLOCK_VALUES = 1 << 20, 1 << 18
-#: Shares of all postings after which a search looks for proof that it can stop.
-ROUNDS = (0.3, 0.45, 0.6)
+#: Impacts, as shares of a query's highest, down to which postings are added before each
+#: look for proof.  Below 0 a posting only lowers scores.
+LEVELS = (0.25, 0.0)
 
 
 def quantised_vectors(table: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -39,54 +40,49 @@ def _matrix(vectors, dims: int) -> np.ndarray:
 
 
 class ImpactIndex:
-    """Postings of vectors: in each dimension their positions by descending component,
+    """Postings of vectors: for each dimension their positions by descending component,
     cut into segments of equal component."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.segments = []  # dimension by dimension: components, and where their positions begin
-        self.postings = np.argsort(-vectors, axis=0, kind="stable").T.astype(np.int32).copy()
-        for d, order in enumerate(self.postings):
-            values = vectors[order, d]
-            begin = np.flatnonzero(np.diff(values, prepend=values[0] + 1)) if len(values) else np.empty(0, int)
-            self.segments.append((values[begin], np.append(begin, len(values))))
-
-    def _segments(self, query: np.ndarray):
-        """All segments that the query touches, by descending impact: impact, dimension, begin, end."""
-        parts = [(float(weight) * values, np.full(len(values), d), begin[:-1], begin[1:])
-                 for d, (weight, (values, begin)) in enumerate(zip(query.tolist(), self.segments)) if weight]
-        if not parts:
-            return [np.empty(0, np.int64)] * 4
-        impact, *rest = (np.concatenate(p) for p in zip(*parts))
-        order = np.argsort(-impact, kind="stable")
-        return [x[order] for x in (impact, *rest)]
+        order = np.argsort(-vectors, axis=0, kind="stable")
+        self.postings, self.values = order.T.copy(), np.take_along_axis(vectors, order, axis=0).T.astype(float)
+        begins = np.diff(self.values, axis=1, prepend=self.values[:, :1] + 1) != 0
+        self.dim, begin = np.nonzero(begins)
+        self.value = self.values[self.dim, begin]
+        self.size = np.diff(self.dim * len(ids) + begin, append=begins.size)
+        self.read, self.gain = np.empty(begins.size, dtype=np.int64), np.empty(begins.size)  # used by every search
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best others, ties to the smaller id.
 
-        Segments are added score at a time, the highest impact first.  What a vector
-        can still gain is the next impact for each dimension it has not met.  The k
-        vectors of the highest bounds, scored exactly, set the score to beat; once few
-        bounds reach it, the others are proven out and these few are scored exactly."""
-        n = len(self.ids)
-        impact, dim, begin, end = self._segments(query)
-        reach = np.cumsum(end - begin)
-        gained, met, dims = np.zeros(n), np.zeros(n), np.count_nonzero(query)
-        possible, done = np.arange(n), 0
-        for share in ROUNDS:
-            upto = int(np.searchsorted(reach, share * n * dims))
-            if upto >= len(impact) or len(possible) <= max(4 * k, n // 50):
-                break
-            parts = [self.postings[d, a:b] for d, a, b in zip(*(x[done:upto].tolist() for x in (dim, begin, end)))]
-            if parts:
-                at = np.concatenate(parts)
-                gained += np.bincount(at, np.repeat(impact[done:upto], (end - begin)[done:upto]), n)
-                met += np.bincount(at, minlength=n)
+        Segments are added score at a time, the highest impact first.  A vector can
+        gain at most the next impact in each dimension it has not met.  The vectors of the
+        highest bounds, scored exactly, set the score to beat; those whose bound stays below
+        are proven out, and the last few are scored exactly."""
+        n, weight = len(self.ids), query.astype(float)
+        impact = weight[self.dim] * self.value
+        gained, unmet = np.zeros(n), np.full(n, np.count_nonzero(query))
+        possible, done = np.arange(n), np.zeros(len(query), dtype=np.int64)
+        for level in LEVELS if n > 16 * k else ():
+            least = level * impact.max()
+            upto = np.bincount(self.dim, self.size * (impact > least), len(query)).astype(np.int64)
+            last = 0
+            for d in np.flatnonzero(upto > done):
+                part = slice(done[d], upto[d]) if weight[d] > 0 else slice(n - upto[d], n - done[d])
+                first, last = last, last + upto[d] - done[d]
+                self.read[first:last] = self.postings[d, part]
+                np.multiply(self.values[d, part], weight[d], out=self.gain[first:last])
+            gained += np.bincount(self.read[:last], self.gain[:last], n)
+            if least > 0:
+                unmet -= np.bincount(self.read[:last], minlength=n)
             done = upto
-            bound = gained + (dims - met) * impact[upto]
-            likely = np.argpartition(-bound, k)[:k + 1]
+            bound = gained + unmet * max(least, 0)
+            likely = np.argpartition(-bound, 8 * k)[:8 * k]
             scores = self.vectors[likely[self.ids[likely] != own]] @ query
-            possible = np.flatnonzero(bound >= np.sort(scores)[-k])
+            possible = np.flatnonzero(bound >= np.partition(scores, -k)[-k])
+            if len(possible) <= 16 * k:
+                break
         possible = possible[self.ids[possible] != own]
         scores = self.vectors[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
