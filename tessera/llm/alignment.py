@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tessera.llm.perfect_hash import CountTable
 from tessera.runtime import reliable_checkpoint
@@ -36,15 +36,24 @@ _WHITE, _OTHER_WHITE, _INK = r"[^\S\x1c-\x1f]", r"[^\S \n\x1c-\x1f]", r"[\S\x1c-
 _WORD = re.compile(f"{_WHITE}*{_INK}+(?:{_OTHER_WHITE}{_WHITE}*{_INK}*)*|{_WHITE}+")
 
 
-def byte_level_bytes(tokenizer_file: str) -> dict[int, bytes]:
-    """Bytes of each entry of a byte-level vocabulary, which writes printable Latin-1 characters
-    as they are and the other bytes, in order, as the characters from 256 on."""
+#: How a byte-level tokenizer of this kind parts a text before it merges bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_bytes(tokenizer_file: str) -> dict[bytes, int]:
+    """The entries of a byte-level vocabulary, which writes printable Latin-1 characters
+    as they are and the other bytes, in order, as the characters from 256 on; special tokens
+    are left out.  Ids must follow the order of the merges, as they then rank them."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        entries = json.load(f)["model"]["vocab"]
+        model = json.load(f)["model"]
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    return {i: bytes(value[c] for c in entry) for entry, i in entries.items() if all(c in value for c in entry)}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("ids don't follow the order of the merges")
+    known = {*merged, *(model["vocab"][c] for c in value)}
+    return {bytes(value[c] for c in entry): i for entry, i in model["vocab"].items() if i in known}
 
 
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -60,10 +69,10 @@ class WordAligner:
     """Links and groups of words under both tokenizers; words begin with their white space."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
-        self.a = Tokenizer.from_file(byte_tokenizer)
-        self.a.encode_special_tokens = True
+        ranks = byte_level_bytes(byte_tokenizer)
+        self.a = tiktoken.Encoding("a", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        a_bytes, b_bytes = byte_level_bytes(byte_tokenizer), piece_bytes(self.b)
+        a_bytes, b_bytes = {i: entry for entry, i in ranks.items()}, piece_bytes(self.b)
         self.bytes = [[a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)], b_bytes]
         self.sizes = [np.array([len(x) for x in known]) for known in self.bytes]
         self.pieces, self.space = len(b_bytes), self.b.piece_to_id("▁")
@@ -79,15 +88,16 @@ class WordAligner:
         spaced = [w[0] == " " for w in words]
         b = self.b.encode([w[s:] for w, s in zip(words, spaced)], num_threads=1)
         b = [x or [self.space] for x in b]
-        ids = [[e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)],
+        ids = [list(map(self.a.encode_ordinary, words)),
                b if all(spaced) else [x if s else x[1:] for x, s in zip(b, spaced)]]
         spell = lambda side, tokens: b"".join(map(self.bytes[side].__getitem__, tokens))
         flat = [np.fromiter(chain.from_iterable(x), np.int64) for x in ids]
         counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in ids]
         own = np.fromiter((len(w.encode()) for w in words), np.int64, len(words))
         ends = np.cumsum(own)
+        stops = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat)]
         if all(spell(side, flat[side].tolist()) == "".join(words).encode()
-               and np.isin(ends, np.cumsum(self.sizes[side][flat[side]])).all() for side in (0, 1)):
+               and (stop[np.cumsum(n) - 1] == ends).all() for side, stop, n in zip((0, 1), stops, counts)):
             return np.ones(len(words), dtype=bool), list(zip(flat, counts))
         fits = np.array([spell(0, x) == spell(1, y) == w.encode() for w, x, y in zip(words, *ids)], dtype=bool)
         return fits, [(f[np.repeat(fits, n)], np.where(fits, n, 0)) for f, n in zip(flat, counts)]
@@ -186,7 +196,6 @@ def _in_chunks(column: pa.Array):
 def _partial_counts(files: tuple[str, str]):
     """Every task's linked pairs with their number of links, from counts of different words."""
     def count(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         aligner, seen, texts, size = WordAligner(*files), Counter(), [], 0
 
         def flush():
@@ -287,7 +296,6 @@ def aligned_documents(documents: DataFrame, byte_tokenizer: str, piece_model: st
     known = spark.sparkContext.broadcast((table, best))
 
     def align(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _KnownWords(WordAligner(*files), *known.value)
         for batch in batches:
             for first, some in _in_chunks(batch.column(1)):

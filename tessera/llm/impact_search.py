@@ -46,7 +46,8 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         order = np.argsort(-vectors, axis=0, kind="stable")
-        self.postings, self.values = order.T.copy(), np.take_along_axis(vectors, order, axis=0).T.astype(float)
+        self.postings = np.ascontiguousarray(order.T)
+        self.values = np.ascontiguousarray(np.take_along_axis(vectors, order, axis=0).T, dtype=float)
         begins = np.diff(self.values, axis=1, prepend=self.values[:, :1] + 1) != 0
         self.dim, begin = np.nonzero(begins)
         self.value = self.values[self.dim, begin]

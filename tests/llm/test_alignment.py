@@ -29,7 +29,7 @@ def walk(texts):
     a = Tokenizer.from_file(FILES[0])
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=FILES[1])
-    spell = byte_level_bytes(FILES[0]), piece_bytes(b)
+    spell = {i: entry for entry, i in byte_level_bytes(FILES[0]).items()}, piece_bytes(b)
     links, groups = [], []
     for text in texts:
         ids = [a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)] if text else [[], []]
