@@ -65,3 +65,39 @@ def distinct_endpoints(events: DataFrame, a: str = "user_a", b: str = "user_b",
                        out: str = "user_id") -> DataFrame:
     """``(user_id)``: every value found in either column, once (one scan)."""
     return events.select(F.explode(F.array(a, b)).alias(out)).distinct()
+
+
+def interaction_totals(events: DataFrame, time_col: str = "ts") -> DataFrame:
+    """``(level, day, interaction, n, n_users)``: rows and different ``user_a`` by day and kind, by
+    day, by kind and overall.
+
+    ``level`` tells a subtotal from the rows of the NULL kind.  Rows are first counted for
+    each day, kind and user, so a busy user is one row for the four totals.
+    """
+    level = (F.when(F.grouping_id() == 0, "day_kind").when(F.grouping_id() == 1, "day")
+             .when(F.grouping_id() == 2, "kind").otherwise("all"))
+    counted = (events.where(F.col(time_col).isNotNull())
+               .groupBy(F.to_date(time_col).alias("day"), "interaction", "user_a").agg(F.count(F.lit(1)).alias("n")))
+    return (counted.cube("day", "interaction")
+            .agg(level.alias("level"), F.sum("n").alias("n"), F.count_distinct("user_a").alias("n_users"))
+            .where("n is not null")  # an empty table has no total
+            .select("level", "day", "interaction", "n", "n_users"))
+
+
+def hourly_user_sketches(events: DataFrame, time_col: str = "ts", lg_k: int = 13) -> DataFrame:
+    """``(hour, users)``: a HyperLogLog sketch of the users active in each hour, of at most about
+    ``2 ** lg_k`` bytes however many they are; the error is about 1 % at 13."""
+    return (events.where(F.col(time_col).isNotNull())
+            .groupBy(F.date_trunc("hour", time_col).alias("hour"))
+            .agg(F.hll_sketch_agg("user_a", lg_k).alias("users")))
+
+
+def merged_user_counts(sketches: DataFrame) -> DataFrame:
+    """``(period, starts_at, n_users)`` for every hour, day and the whole, from
+    ``hourly_user_sketches`` alone."""
+    day = F.date_trunc("day", "hour")
+    periods = F.array(F.struct(F.lit("hour").alias("period"), F.col("hour").alias("starts_at")),
+                      F.struct(F.lit("day").alias("period"), day.alias("starts_at")),
+                      F.struct(F.lit("all").alias("period"), F.lit(None).cast("timestamp").alias("starts_at")))
+    return (sketches.select(F.explode(periods).alias("p"), "users").groupBy("p.period", "p.starts_at")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users")))

@@ -33,6 +33,11 @@ CASES = [
     (clicks.cross_validated_accuracy, clicks.CROSS_VALIDATED_ACCURACY_SQL),
     (interactions.interaction_window_counts, interactions.INTERACTION_WINDOW_COUNTS_SQL),
     (interactions.watched_user_counts, interactions.WATCHED_USER_COUNTS_SQL),
+    (interactions.user_sessions, interactions.USER_SESSIONS_SQL),
+    (interactions.user_moving_hour, interactions.USER_MOVING_HOUR_SQL),
+    (interactions.interaction_totals, interactions.INTERACTION_TOTALS_SQL),
+    (logs.tasks_run_together, logs.TASKS_RUN_TOGETHER_SQL),
+    (logs.task_last_reading, logs.TASK_LAST_READING_SQL),
     (training.score_linear, training.SCORE_LINEAR_SQL),
     (training.gradient_descent_logistic, training.GRADIENT_DESCENT_LOGISTIC_SQL),
 ]
