@@ -52,7 +52,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     The checkpoint write re-runs the plan unless the data is cached, so the
     table is cached for the duration of the write and released afterwards.
+
+    Shuffle files of earlier steps are given up first.  Spark deletes them once the driver's
+    JVM has collected the plans that wrote them, by itself only every half hour, so a
+    job of many steps would otherwise keep the files of all of them.
     """
+    df.sparkSession.sparkContext._jvm.System.gc()
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     out = cached.checkpoint(eager=True)
