@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,12 @@ from tessera.sources.tables import read_table
 
 #: Labelled texts of each class to learn from, at most.
 SAMPLE_ROWS = 5_000
-#: Words in a dictionary, at most, and bytes of a window.
-DICTIONARY_WORDS, WINDOW = 200, 256
+#: Stems in a dictionary, at most; bytes of a window, and those that neighbours share.
+DICTIONARY_STEMS, WINDOW, OVERLAP = 400, 512, 32
+#: Letters of a stem, and how surely it must stand out (in standard deviations).
+STEM_LETTERS, LEAST_LEAD = (3, 8), 8.0
+#: A stem that ends here is a whole word.
+_END = "$"
 _WORD = re.compile(r"\w+")
 
 
@@ -24,20 +29,33 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _encode(words: list[str]) -> bytes:
-    """The words one after another, each between two characters that tell its
-    length: a match then covers a word and not a syllable it shares."""
-    return "".join([f"{c}{w}{c}" for w in words for c in (chr(min(len(w), 31)),)]).encode()
+class StemCode(dict):
+    """Words as bytes: two for each letter, which depend on all letters up to it, and two for the
+    end.  So two words share bytes as far as they begin alike, and a match is never
+    a syllable inside them."""
 
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > 500_000:
+            self.clear()
+        state, code = 0, bytearray()
+        for letter in (*word[:12], _END):
+            state = zlib.crc32(letter.encode(), state)
+            code += (state >> 3 & 0xFFFF).to_bytes(2, "big")
+        self[word] = bytes(code)
+        return self[word]
 
-def class_words(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words typical of ordinary and of toxic texts of ``sample (text, toxic)``,
-    most typical first.
+    def stem(self, stem: str) -> bytes:
+        whole = self[stem.rstrip(_END)]
+        return whole if stem.endswith(_END) else whole[:-2]
 
-    A word counts once for each pair of neighbours it has, so many copies of one
-    text weigh as much as one.  Kept are words that occur in a class more often
-    than chance allows and stand out at least 0.4 times as clearly as the
-    clearest one."""
+
+def class_stems(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Stems typical of ordinary and of toxic texts of ``sample (text, toxic)``, clearest first.
+
+    A stem is a word or a beginning that many words share, as with inflected ones.  It
+    counts once for each pair of neighbours a word has, so many copies of one text weigh as
+    much as one.  Kept are stems at least four times as frequent in their class and beyond
+    what chance allows, however rare against the clearest; of nested ones, the clearest."""
     def contexts(batches):
         for rows in batches:
             for text, toxic in zip(rows["text"], rows["toxic"]):
@@ -45,28 +63,37 @@ def class_words(sample: DataFrame) -> tuple[list[str], list[str]]:
                 seen = sorted(set(zip(words, words[1:], words[2:])))
                 yield pd.DataFrame(seen, columns=["before", "word", "after"]).assign(toxic=toxic)
 
-    found = reliable_checkpoint(
+    shortest, longest = STEM_LETTERS
+    beginnings = F.when(F.length("word") >= shortest, F.expr(
+        f"transform(sequence({shortest}, least(length(word), {longest})), k -> left(word, k))"))
+    stems = F.concat(F.coalesce(beginnings, F.array().cast("array<string>")), F.array(F.concat("word", F.lit(_END))))
+    words = reliable_checkpoint(
         sample.select("text", "toxic")
         .mapInPandas(contexts, "toxic int, before string, word string, after string").distinct()
-        .groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("n0"),
-                             F.count_if(F.col("toxic") == 1).alias("n1")))
-    total = found.agg(F.sum("n0"), F.sum("n1")).first()
+        .groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("n0"), F.count_if(F.col("toxic") == 1).alias("n1")))
+    total = words.agg(F.sum("n0"), F.sum("n1")).first()
     if not total[0] or not total[1]:
         return [], []
-    share = (F.col("n0") + F.col("n1")) / (total[0] + total[1])
-    lead = ((F.col("n1") / total[1] - F.col("n0") / total[0])
-            / F.sqrt(share * (1 / total[0] + 1 / total[1])))
+    found = words.select(F.explode(stems).alias("stem"), "n0", "n1").groupBy("stem").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    part0, part1 = F.col("n0") / total[0], F.col("n1") / total[1]
+    chance = F.sqrt((F.col("n0") + F.col("n1")) / (total[0] + total[1]) * (1 / total[0] + 1 / total[1]))
     picked = []
-    for own, sign in (("n0", -1), ("n1", 1)):
-        top = (found.filter(F.col(own) >= 4).select("word", (sign * lead).alias("lead"))
-               .orderBy(F.desc("lead"), "word").limit(DICTIONARY_WORDS).collect())
-        picked.append([r.word for r in top if r.lead >= max(4.0, 0.4 * top[0].lead)])
+    for own, other in ((part0, part1), (part1, part0)):
+        clear = (found.select("stem", ((own - other) / chance).alias("lead"), (own >= 4 * other).alias("typical"))
+                 .filter((F.col("lead") >= LEAST_LEAD) & F.col("typical"))
+                 .orderBy(F.desc("lead"), F.desc(F.length("stem")), "stem").limit(10 * DICTIONARY_STEMS))
+        kept: list[str] = []
+        for stem in (r.stem for r in clear.collect()):
+            if not any(stem.startswith(k.rstrip(_END)) or k.startswith(stem) for k in kept):
+                kept.append(stem)
+        picked.append(kept[:DICTIONARY_STEMS])
     return picked[0], picked[1]
 
 
-def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
-    """A compressor that knows ``words`` and matches six bytes or more."""
-    content = _encode(words[::-1]) + b" " * 8
+def _compressor(stems: list[str], code: StemCode) -> zstandard.ZstdCompressor:
+    """A compressor that knows ``stems``, the first ones best, and matches three letters or more."""
+    content = b"".join(code.stem(s) + b"\0" for s in stems[::-1]) + b" " * 8
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters.from_level(
@@ -76,14 +103,16 @@ def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
 
 def compression_features(texts, ordinary: list[str], toxic: list[str]) -> np.ndarray:
     """For each text, from the bytes a window saves with the toxic instead of the
-    ordinary dictionary: their mean, and the share of windows saving 3 or more."""
-    plain, harsh = _compressor(ordinary), _compressor(toxic)
+    ordinary dictionary: their mean, and the share of windows saving a word or more."""
+    code = StemCode()
+    plain, harsh = _compressor(ordinary, code), _compressor(toxic, code)
     out = np.zeros((len(texts), 2))
     for at, text in enumerate(texts):
-        data = _encode(_words(text))
+        data = b"".join(map(code.__getitem__, _words(text)))
         saved = np.array([len(plain.compress(data[i:i + WINDOW])) - len(harsh.compress(data[i:i + WINDOW]))
-                          for i in range(0, len(data) or 1, WINDOW - 16)])
-        out[at] = np.sqrt(max(0.0, saved.mean())), np.sqrt((saved >= 3).mean())
+                          for i in range(0, len(data) or 1, WINDOW - OVERLAP)])
+        # A match of three letters saves up to three bytes and is often chance.
+        out[at] = np.sqrt(saved[saved >= 4].sum() / len(saved)), np.sqrt((saved >= 6).mean())
     return out
 
 
@@ -122,9 +151,9 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
     """``texts`` with ``score`` (0 to 1, higher: toxic is likelier) and
     ``predicted`` (1 where the score reaches ``threshold``, else 0).
 
-    One zstandard dictionary is learned from toxic and one from ordinary texts
-    of ``labelled (text, toxic)``, a bounded table such as ``learning_texts``
-    gives.  Every window of
+    One zstandard dictionary is filled with the stems typical of toxic and one with those
+    typical of ordinary texts of ``labelled (text, toxic)``, a bounded table such as
+    ``learning_texts`` gives.  Every window of
     a text is compressed with both; a logistic fit ranks texts by the bytes
     saved, and the share of toxic texts observed at each rank is the score.
 
@@ -135,7 +164,7 @@ def toxicity_scores(texts: DataFrame, labelled: DataFrame, text_col: str = "text
     """
     sample = reliable_checkpoint(labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
                                  .filter("text is not null and toxic in (0, 1)"))
-    ordinary, toxic = class_words(sample)
+    ordinary, toxic = class_stems(sample)
 
     def features(batches):
         for rows in batches:
