@@ -7,6 +7,10 @@ Examples::
     python -m tessera.jobs click-model --clicks /shared/train.tsv --out /shared/click-report
     python -m tessera.jobs window-counts --inbox /shared/inbox --checkpoint /shared/ckpt \\
         --out /shared/windows
+    python -m tessera.jobs mention-export --inbox /shared/inbox --checkpoint /shared/ckpt2 \\
+        --out /shared/mentions
+    python -m tessera.jobs watched-counts --inbox /shared/inbox --users /shared/users.csv \\
+        --checkpoint /shared/ckpt3 --out /shared/watched
 
 Outputs are new folders; the jobs never overwrite an existing path.
 """
@@ -36,12 +40,19 @@ def _click_model(spark: SparkSession, args) -> None:
     report.write.json(args.out)
 
 
-def _window_counts(spark: SparkSession, args) -> None:
-    from tessera.sources.interactions import read_interaction_stream
-    from tessera.streaming.interactions import start_window_counts
-    stream = read_interaction_stream(spark, args.inbox)
-    query = start_window_counts(stream, args.checkpoint, trigger={
-        "processingTime": f"{args.trigger_seconds} seconds"}, sink="snapshots", output=args.out)
+def _stream(spark: SparkSession, args) -> None:
+    """Run one of the continuous queries until it is stopped."""
+    from tessera.sources.interactions import read_interaction_stream, read_user_list
+    from tessera.streaming import interactions as streams
+    events = read_interaction_stream(spark, args.inbox)
+    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+    if args.job == "window-counts":
+        query = streams.start_window_counts(events, args.checkpoint, trigger=trigger, sink="snapshots", output=args.out)
+    elif args.job == "mention-export":
+        query = streams.start_mention_export(events, args.out, args.checkpoint, trigger)
+    else:
+        query = streams.start_watched_counts(events, read_user_list(spark, args.users), args.checkpoint, trigger=trigger,
+                                             sink="snapshots", output=args.out)
     query.awaitTermination()
 
 
@@ -57,15 +68,20 @@ def main(argv=None) -> None:
     c = sub.add_parser("click-model", help="train and evaluate the click model")
     c.add_argument("--clicks", required=True)
     c.add_argument("--out", required=True)
-    w = sub.add_parser("window-counts", help="continuous sliding-window interaction counts")
-    w.add_argument("--inbox", required=True)
-    w.add_argument("--checkpoint", required=True)
-    w.add_argument("--out", required=True)
-    w.add_argument("--trigger-seconds", type=int, default=5)
+    for name, seconds, purpose in (("window-counts", 5, "continuous sliding-window interaction counts"),
+                                 ("mention-export", 10, "continuous export of mentioned users"),
+                                 ("watched-counts", 5, "continuous counts for the users on a list")):
+        w = sub.add_parser(name, help=purpose)
+        w.add_argument("--inbox", required=True)
+        w.add_argument("--checkpoint", required=True)
+        w.add_argument("--out", required=True)
+        w.add_argument("--trigger-seconds", type=int, default=seconds)
+        w.add_argument("--once", action="store_true", help="read what has arrived, then stop")
+        if name == "watched-counts":
+            w.add_argument("--users", required=True, help="headerless one-column CSV list")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
-    {"pagerank": _pagerank, "click-model": _click_model, "window-counts": _window_counts}[args.job](
-        spark, args)
+    {"pagerank": _pagerank, "click-model": _click_model}.get(args.job, _stream)(spark, args)
 
 
 if __name__ == "__main__":

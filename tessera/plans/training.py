@@ -20,6 +20,8 @@ from tessera.runtime import reliable_checkpoint, scratch_path
 ETA = 0.01
 SEED = 42
 WORKERS = 5
+#: Rows that one worker of local SGD takes at most, as a task holds them all.
+WORKER_ROWS = 100_000
 
 
 def sgd_first_step(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,12 +52,19 @@ def gradient_descent_logistic(spark: SparkSession, tables_dir: str, iterations:
     return sgd.gradient_descent(_rows01(training_rows(spark, tables_dir)), iterations, 0.01)
 
 
-def _ranked_errors(spark: SparkSession, tables_dir: str, weights: DataFrame,
-                   init: str = "uniform") -> DataFrame:
-    """Test rows with their position in id order and the errors up to there."""
+def _test_margins(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+    """``(example_id, label, margin, start_margin)`` of the test rows under the trained and
+    under the initial weights, so the loss before and after can be compared."""
     test = test_rows(spark, tables_dir)
-    scored = (sgd.score(test, weights, init=init, seed=SEED)
-              .join(test.select("example_id", "label"), "example_id")
+    margins = lambda w: sgd.score(test, w, init="uniform", seed=SEED)
+    start = margins(sgd.empty_weights(spark)).withColumnRenamed("margin", "start_margin")
+    return (test.select("example_id", "label").join(margins(weights), "example_id").join(start, "example_id")
+            .select("example_id", "label", "margin", "start_margin"))
+
+
+def _ranked_errors(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+    """Test rows with their position in id order and the errors up to there."""
+    scored = (_test_margins(spark, tables_dir, weights)
               .withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(-1))))
     return evaluation.errors_so_far(scored, "example_id")
 
@@ -71,11 +80,11 @@ def _written_curve(ranked: DataFrame, every: int = 1000) -> DataFrame:
 
 
 def _test_curve(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
-    """``(example_id, label, margin, errors_so_far)`` on the test shard, in id
+    """``(example_id, label, margin, start_margin, errors_so_far)`` on the test shard, in id
     order; also writes the error curve every 1000 rows."""
     ranked = _ranked_errors(spark, tables_dir, weights)
     _written_curve(ranked)
-    return ranked.select("example_id", "label", "margin", "errors_so_far")
+    return ranked.select("example_id", "label", "margin", "start_margin", "errors_so_far")
 
 
 def sync_schedule(rows: DataFrame, steps: int, batch_size: int = 1,
@@ -122,21 +131,21 @@ def minibatch_sgd_training(spark: SparkSession, tables_dir: str,
     return _test_curve(spark, tables_dir, weights)
 
 
-def _local_entries(rows: DataFrame) -> DataFrame:
-    dealt = batches_for(rows, WORKERS, 1, SEED).withColumnRenamed("batch", "pos")
-    return sgd.explode_examples(dealt, keep=["worker", "pos"])
+def _local_entries(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Entries of the rows dealt to workers, and their number: five, or more where a
+    worker would otherwise get over ``WORKER_ROWS``."""
+    workers = max(WORKERS, -(-rows.count() // WORKER_ROWS))
+    dealt = batches_for(rows, workers, 1, SEED).withColumnRenamed("batch", "pos")
+    return sgd.explode_examples(dealt, keep=["worker", "pos"]), workers
 
 
 def local_sgd_training(spark: SparkSession, tables_dir: str, rounds: int = 1) -> DataFrame:
     """Local SGD: each worker runs over its rows, changes are averaged."""
-    entries = _local_entries(training_rows(spark, tables_dir))
+    entries, workers = _local_entries(training_rows(spark, tables_dir))
     weights = None
     for _ in range(rounds):
-        weights = sgd.fit_local(entries, ETA, WORKERS, weights, init="uniform", seed=SEED)
-    test = test_rows(spark, tables_dir)
-    return (sgd.score(test, weights, init="uniform", seed=SEED)
-            .join(test.select("example_id", "label"), "example_id")
-            .select("example_id", "label", "margin"))
+        weights = sgd.fit_local(entries, ETA, workers, weights, init="uniform", seed=SEED)
+    return _test_margins(spark, tables_dir, weights)
 
 
 def async_sgd_training(spark: SparkSession, tables_dir: str, chunks: int = 10) -> DataFrame:
@@ -144,7 +153,7 @@ def async_sgd_training(spark: SparkSession, tables_dir: str, chunks: int = 10) -
     worker's rows are cut into ``chunks``; in every round each worker runs
     SGD over its next chunk from the shared weights and all changes are
     added to them, as unsynchronised updates would be."""
-    entries = _local_entries(training_rows(spark, tables_dir))
+    entries, workers = _local_entries(training_rows(spark, tables_dir))
     per_worker = entries.groupBy("worker").agg((F.max("pos") + 1).alias("nw"))
     staged = (entries.join(F.broadcast(per_worker), "worker")
               .withColumn("chunk", F.floor(F.col("pos") * chunks / F.col("nw")).cast("int"))
@@ -153,14 +162,11 @@ def async_sgd_training(spark: SparkSession, tables_dir: str, chunks: int = 10) -
     weights = None
     for c in range(chunks):
         part = staged.where(F.col("chunk") == c).drop("chunk")
-        weights = sgd.fit_local(part, ETA, WORKERS, weights, init="uniform", seed=SEED,
+        weights = sgd.fit_local(part, ETA, workers, weights, init="uniform", seed=SEED,
                                 combine="sum")
         weights = reliable_checkpoint(weights)
     staged.unpersist()
-    test = test_rows(spark, tables_dir)
-    return (sgd.score(test, weights, init="uniform", seed=SEED)
-            .join(test.select("example_id", "label"), "example_id")
-            .select("example_id", "label", "margin"))
+    return _test_margins(spark, tables_dir, weights)
 
 
 def _unit_margins(spark: SparkSession, tables_dir: str, loss: str, batch_size: int) -> DataFrame:
