@@ -97,8 +97,21 @@ def _word_pairs(words: Column) -> Column:
         F.shiftrightunsigned(F.xxhash64(a, b), 16) - F.shiftleft(size(a, b).cast("long"), 48))))
 
 
+def _word_bits(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words falls on it.  An edited
+    word changes two of them at most, while unrelated lines differ in about half."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
+def _may_be_within_a_tenth(n: str, bits: str, m: str, other_bits: str) -> Column:
+    """False only for lines of ``n`` and ``m`` words that differ in more than a tenth of them."""
+    edits = F.floor(F.greatest(n, m) / 10)
+    return (F.abs(F.col(n) - F.col(m)) <= edits) & (F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits))) <= 2 * edits)
+
+
 def _rare_pairs(lines: DataFrame) -> DataFrame:
-    """``(line, n, keys)`` for ``lines (line, n, text)`` of ``n`` words: so many of a line's
+    """``(line, n, bits, keys)`` for ``lines (line, n, text)`` of ``n`` words: so many of a line's
     word pairs, rare ones first, that lines with a tenth of their words edited share one.
 
     An edit takes two pairs from a line at most, and a line of n words is at most
@@ -109,7 +122,7 @@ def _rare_pairs(lines: DataFrame) -> DataFrame:
     common = [r.key for r in lines.filter(F.pmod("line", F.lit(COUNTED_LINES)) == 0).select(F.explode(pairs).alias("key"))
               .groupBy("key").count().filter("count > 2").orderBy(F.desc("count"), "key").limit(COMMON_PAIRS).collect()]
     last = F.transform(pairs, lambda key: F.when(key.isin(common), key + (1 << 62)).otherwise(key)) if common else pairs
-    return lines.select("line", "n", F.slice(F.sort_array(last), 1, 2 * F.floor(F.col("n") / 9).cast("int") + 1).alias("keys"))
+    return lines.select("line", "n", _word_bits(F.col("words")).alias("bits"), F.slice(F.sort_array(last), 1, 2 * F.floor(F.col("n") / 9).cast("int") + 1).alias("keys"))
 
 
 def _as_letters(words: Column, seed: int) -> Column:
@@ -142,22 +155,24 @@ def _earlier_similar_lines(lines: DataFrame, classes: DataFrame, known: DataFram
     tenth of its words, apart from those in ``known (line)``.
 
     Lines that share a rare word pair are compared, first with the earliest line that
-    has the pair, then those left with all earlier ones."""
+    has the pair, then those left with all earlier ones.  Only pairs that their lengths and
+    ``_word_bits`` leave open need the words themselves."""
     keys = reliable_checkpoint(_rare_pairs(lines))
-    rows = keys.select("line", "n", F.explode("keys").alias("key"))
+    rows = keys.select("line", "n", "bits", F.explode("keys").alias("key"))
     shared = reliable_checkpoint(rows.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
                                  .filter("a <> b").select("key"))
     met = reliable_checkpoint(
         rows.join(hashed_cells(shared, "key"), cell_of("key") == F.col("_cell"), "left_semi").join(shared, "key")
         .distinct().join(classes.select("line", F.struct("doc", "no").alias("at")), "line"))
-    close = F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / 10
-    firsts = met.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("at", "line", "n")).alias("first"))
+    close = _may_be_within_a_tenth("n", "bits", "m", "other_bits")
+    firsts = met.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("at", "line", "n", "bits")).alias("first"))
     left = met.join(known, "line", "left_anti")
     near = reliable_checkpoint(_within_a_tenth(
         join_on_counted_key(left, reliable_checkpoint(firsts), "key", "rows", max(met.count(), 1))
-        .withColumn("m", F.col("first.n")).filter("first.at < at").filter(close)
+        .withColumn("m", F.col("first.n")).withColumn("other_bits", F.col("first.bits")).filter("first.at < at").filter(close)
         .select("line", F.col("first.line").alias("other")), lines))
-    earlier = met.select("key", F.col("line").alias("other"), F.col("n").alias("m"), F.col("at").alias("other_at"))
+    earlier = met.select("key", F.col("line").alias("other"), F.col("n").alias("m"),
+                         F.col("bits").alias("other_bits"), F.col("at").alias("other_at"))
     rest = (left.join(near, "line", "left_anti").join(earlier, "key")
             .filter("other_at < at").filter(close).select("line", "other"))
     return near.unionByName(_within_a_tenth(rest, lines))

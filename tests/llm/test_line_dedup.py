@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from tessera.llm import line_dedup
 from tessera.llm.line_dedup import drop_repeated_lines
 
 
@@ -91,3 +94,14 @@ def test_long_lines_with_a_tenth_of_their_words_edited(spark):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_hopeless_pairs_are_left_out(spark):
+    line = [f"word{i}" for i in range(40)]
+    edited = ["new", *line[:9], "other", *line[10:30], *line[31:]]  # three edits
+    unrelated = [f"term{i}" for i in range(40)]
+    rows = spark.createDataFrame([(line, edited), (line, unrelated)], "a array<string>, b array<string>")
+    bits = rows.select(F.size("a").alias("n"), line_dedup._word_bits(F.col("a")).alias("bits"),
+                       F.size("b").alias("m"), line_dedup._word_bits(F.col("b")).alias("other_bits"))
+    kept = bits.select(line_dedup._may_be_within_a_tenth("n", "bits", "m", "other_bits").alias("k")).collect()
+    assert [r.k for r in kept] == [True, False]
