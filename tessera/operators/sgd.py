@@ -8,11 +8,10 @@ the seed (:func:`tessera.functions.numeric.stable_symmetric`) or zero, so a
 
 Execution
 ---------
-* :func:`fit_steps` runs one Spark step per mini-batch: the batch's entries
-  (bounded by the batch size) are broadcast against the weight table, margins
-  and gradients are aggregated, and the changed weights replace their old rows
-  through a broadcast anti join.  The weight table is checkpointed after
-  every step, which keeps the plan short and recovery local to one step.
+* :func:`fit_steps` runs mini-batches in blocks of consecutive steps: a task takes
+  the entries of a block (bounded in number) and the weights of their indices, and
+  the changed weights are merged into the weight table, which is checkpointed after
+  every block, so the plan stays short and recovery local to one block.
 * :func:`fit_serial` runs a long schedule of tiny steps (batch size 1,
   thousands of steps) inside one task with NumPy.  The schedule holds
   ``steps x workers x batch_size`` rows, fixed by the parameters rather than by
@@ -131,21 +130,51 @@ def gradient_descent(rows01: DataFrame, iterations: int = 1, reg: float = 0.01,
     return weights
 
 
-# ----------------------------------------------------- step-per-job loop
+# ------------------------------------------------------ blocks of steps
 
-def logistic_pm1(y: Column, m: Column) -> Column:
+#: Entries of the steps that one task takes in a row, so that its memory is bounded.
+BLOCK_ENTRIES = 2_000_000
+
+
+def logistic_pm1(y: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Ascent coefficient for +1/-1 labels: ``y * (1 - sigmoid(y * m))``."""
-    return y * (F.lit(1.0) - sigmoid(y * m))
+    return y * (1.0 - 1.0 / (1.0 + np.exp(-y * m)))
 
 
-def logistic_01(y: Column, m: Column) -> Column:
+def logistic_01(y: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Descent on the logistic loss with 0/1 labels, as an ascent coefficient."""
-    return y - sigmoid(m)
+    return y - 1.0 / (1.0 + np.exp(-m))
 
 
-def squared_hinge_pm1(y: Column, m: Column) -> Column:
+def squared_hinge_pm1(y: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Descent on ``max(0, 1 - y m)^2`` with +1/-1 labels, as an ascent coefficient."""
-    return F.lit(2.0) * y * F.greatest(F.lit(0.0), F.lit(1.0) - y * m)
+    return 2.0 * y * np.maximum(0.0, 1.0 - y * m)
+
+
+def _run_block(eta: float, rule, mean: bool):
+    """The steps of one block in order, from the weights that stand in rows without a step."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        given = pdf["step"].to_numpy() < 0
+        idx, w = pdf["idx"].to_numpy()[given], pdf["val"].to_numpy()[given]
+        order = np.argsort(idx)
+        idx, w = idx[order], w[order]
+        rows = pdf[~given].sort_values(["step", "rid"], kind="stable")
+        at = np.searchsorted(idx, rows["idx"].to_numpy())
+        steps, rids = rows["step"].to_numpy(), rows["rid"].to_numpy()
+        vals, ys = rows["val"].to_numpy(), rows["y"].to_numpy()
+        new_step = np.diff(steps, prepend=-1) != 0
+        first = np.flatnonzero(new_step | (np.diff(rids, prepend=rids[:1]) != 0))
+        ends = np.append(first, len(steps))
+        bounds = np.append(np.flatnonzero(new_step[first]), len(first))
+        with np.errstate(over="ignore"):
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                span = slice(ends[a], ends[b])
+                here, x = at[span], vals[span]
+                margins = np.add.reduceat(x * w[here], first[a:b] - ends[a])
+                c = rule(ys[first[a:b]], margins) * (eta / (b - a) if mean else eta)
+                np.add.at(w, here, np.repeat(c, np.diff(ends[a:b + 1])) * x)
+        return pd.DataFrame({"idx": idx, "new": w})
+    return run
 
 
 def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
@@ -155,46 +184,31 @@ def fit_steps(entries: DataFrame, n_steps: int, eta: float, rule=logistic_pm1,
 
     ``entries`` is ``(step, rid, y, idx, val)``; step ``s`` uses the entries
     with ``step == s``.  ``mean`` divides by the number of rows in the step.
-    Returns the touched weight table ``(idx, weight)``.  A step reads the
-    previous weights twice (to score and to replace), so the table is written
-    as a reliable checkpoint after every step to keep the plan from doubling.
+    Returns the touched weight table ``(idx, weight)``.  Every step needs the
+    weights of the one before, so a task runs as many consecutive steps as hold
+    ``BLOCK_ENTRIES`` entries, and the weight table is written as a reliable
+    checkpoint after each such block.
     """
     spark = entries.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sched = entries.repartitionByRange("step").sortWithinPartitions("step") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    sched.count()
+    sched = (entries.where(F.col("step").between(0, n_steps - 1) & F.col("idx").isNotNull() & F.col("val").isNotNull())
+             .select(F.col("step").cast("int").alias("step"), "rid", "y", "idx", "val")
+             .repartitionByRange("step").persist(StorageLevel.MEMORY_AND_DISK))
+    total = sched.count()
     keep = Materializer(spark, checkpoint_every=1)
     w = keep(weights if weights is not None else empty_weights(spark))
-    for s in range(n_steps):
-        batch = sched.where(F.col("step") == s).drop("step")
-        # Only the weights of this batch's indices take part in the step; the
-        # index set is bounded by the batch size and broadcast to the table.
-        wanted = F.broadcast(batch.select("idx").distinct())
-        mine = F.broadcast(w.join(wanted, "idx"))
-        cur = F.broadcast(batch).join(mine, "idx", "left").select(
-            "rid", "y", "idx", "val",
-            F.coalesce(F.col("weight"), initial_weight(F.col("idx"), init, seed)).alias("w"))
-        margins = cur.groupBy("rid", "y").agg(F.sum(F.col("val") * F.col("w")).alias("m"))
-        scale = F.lit(eta)
-        if mean:
-            scale = scale / F.count(F.lit(1)).over(_whole())
-        coef = margins.select("rid", (rule(F.col("y"), F.col("m")) * scale).alias("c"))
-        new = F.broadcast(cur.join(F.broadcast(coef), "rid").groupBy("idx")
-                          .agg((F.first("w") + F.sum(F.col("c") * F.col("val"))).alias("weight")))
-        # The union would add the batch's partitions every step; a fixed hash
-        # layout on idx keeps the table's partition count constant.
-        w = keep(w.join(new.select("idx"), "idx", "left_anti").unionByName(new)
-                 .repartition(parts, "idx"))
+    steps = max(1, n_steps * BLOCK_ENTRIES // max(total, 1))
+    for s in range(0, n_steps if total else 0, steps):
+        block = sched.where(F.col("step").between(s, s + steps - 1))
+        start = (block.select("idx").distinct().join(w, "idx", "left")
+                 .select(F.lit(-1).alias("step"), F.lit(0).cast("bigint").alias("rid"), F.lit(0.0).alias("y"), "idx",
+                         F.coalesce("weight", initial_weight(F.col("idx"), init, seed)).alias("val")))
+        new = (block.unionByName(start).groupBy(F.lit(s).alias("_block"))
+               .applyInPandas(_run_block(eta, rule, mean), "idx bigint, new double"))
+        w = keep(w.join(new, "idx", "full").select("idx", F.coalesce("new", "weight").alias("weight")))
     sched.unpersist()
     return w
 
 
-def _whole():
-    from pyspark.sql.window import Window
-    return Window.partitionBy()
-
-
 # ------------------------------------------------------ serial schedule
 
 def fit_serial(entries: DataFrame, eta: float, init: str = "uniform", seed: int = 42,

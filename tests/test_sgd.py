@@ -75,3 +75,17 @@ def test_accuracy_and_error_curve(spark):
     assert curve == [(1, 0), (1001, 333), (2001, 667), (2501, 833)]
     empty = evaluation.accuracy(df.where(F.lit(False))).collect()[0]
     assert empty["n"] == 0 and empty["accuracy"] is None
+
+
+def test_steps_run_in_blocks(spark, monkeypatch):
+    entries = [(step, rid, 1.0 if rid % 3 else -1.0, i, 0.5 + rid % 2) for step in range(60)
+               for rid in (2 * step, 2 * step + 1) for i in (rid % 5, 7)]
+    df = spark.createDataFrame(entries, "step int, rid bigint, y double, idx bigint, val double")
+    want = numpy_schedule(entries, 0.1, lambda i: 0.0)
+    made = []
+    keeper = sgd.Materializer.__call__
+    monkeypatch.setattr(sgd.Materializer, "__call__", lambda self, df: made.append(1) or keeper(self, df))
+    fit = lambda: {r["idx"]: r["weight"] for r in sgd.fit_steps(df, 60, 0.1, init="zero").collect()}
+    assert fit() == pytest.approx(want) and len(made) == 2  # not one table for every step
+    monkeypatch.setattr(sgd, "BLOCK_ENTRIES", 100)
+    assert fit() == pytest.approx(want) and len(made) == 6
