@@ -89,3 +89,28 @@ def test_steps_run_in_blocks(spark, monkeypatch):
     assert fit() == pytest.approx(want) and len(made) == 2  # not one table for every step
     monkeypatch.setattr(sgd, "BLOCK_ENTRIES", 100)
     assert fit() == pytest.approx(want) and len(made) == 6
+
+
+def unit_after_blocks(spark, monkeypatch, rule, coef):
+    """Weights of 30 steps in blocks, and the same steps one after another."""
+    entries = [(step, 2 * step + k, float((step + k) % 2), i, 1.0 + k) for step in range(30)
+               for k in (0, 1) for i in (step % 4, sgd.BIAS_INDEX)]
+    if rule is sgd.squared_hinge_pm1:
+        entries = [(s, rid, 2 * y - 1, i, v) for s, rid, y, i, v in entries]
+    want = {}
+    for step in range(30):
+        change = {}
+        for rid in (2 * step, 2 * step + 1):
+            row = [e for e in entries if e[1] == rid]
+            c = coef(row[0][2], sum(v * want.get(i, 0.0) for *_, i, v in row))
+            for *_, i, v in row:
+                change[i] = change.get(i, 0.0) + 0.05 * c * v
+        want |= {i: want.get(i, 0.0) + d for i, d in change.items()}
+    monkeypatch.setattr(sgd, "BLOCK_ENTRIES", 60)
+    df = spark.createDataFrame(entries, "step int, rid bigint, y double, idx bigint, val double")
+    return {r["idx"]: r["weight"] for r in sgd.fit_steps(df, 30, 0.05, rule, init="zero").collect()}, want
+
+
+def test_sigmoid_unit_in_blocks(spark, monkeypatch):
+    got, want = unit_after_blocks(spark, monkeypatch, sgd.logistic_01, lambda y, m: y - 1 / (1 + np.exp(-m)))
+    assert got == pytest.approx(want)
