@@ -114,3 +114,8 @@ def unit_after_blocks(spark, monkeypatch, rule, coef):
 def test_sigmoid_unit_in_blocks(spark, monkeypatch):
     got, want = unit_after_blocks(spark, monkeypatch, sgd.logistic_01, lambda y, m: y - 1 / (1 + np.exp(-m)))
     assert got == pytest.approx(want)
+
+
+def test_hinge_unit_in_blocks(spark, monkeypatch):
+    got, want = unit_after_blocks(spark, monkeypatch, sgd.squared_hinge_pm1, lambda y, m: 2 * y * max(0, 1 - y * m))
+    assert got == pytest.approx(want)
