@@ -17,6 +17,16 @@ def test_dictionary_and_encoding(spark):
     assert codes == [0, 99999, 99999, 2]
 
 
+def test_encoding_needs_no_memory_for_rows_of_other_tasks(spark):
+    df = one_col(spark, ["b", "a", "b", None])
+    coded = clicks.encode_categories(df, clicks.build_dictionary(df, ["c1"]), cols=["c1"])
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the result down to the tables.
+    assert plan.rindex("HashAggregate(keys=[click_id") < plan.index("Exchange hashpartitioning(click_id")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["c1"] for r in coded.orderBy("click_id").collect()] == [1, 0, 1, 99999]
+
+
 def test_frequency_index_and_one_hot(spark):
     df = one_col(spark, ["b", "b", "a", "c", None])
     idx = {r["value"]: (r["n"], r["index"]) for r in clicks.frequency_index(df, ["c1"]).collect()}
