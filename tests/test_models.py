@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import bayes, classify
+from tessera.plans import models
 from tessera.plans.examples import batches_for
 from tessera.streaming import online
 
@@ -103,3 +104,21 @@ def test_online_step_is_idempotent(spark):
     assert [(i, round(w, 6)) for i, w, _ in first] == [(0, 0.005), (1, 0.005), (2, -0.02)]
     online.online_step(spark, batch, 1, folder)
     assert {b for _, _, b in online.current_weights(spark, folder).collect()} == {1}
+
+
+def _write_clicks(spark, folder, n):
+    """A click log whose first category tells the label; every tenth click has a category of its own in c2."""
+    c1 = F.when(F.col("id") % 3 == 0, "x").otherwise("y")
+    c2 = F.when(F.col("id") % 10 == 0, F.concat(F.lit("v"), F.col("id"))).otherwise("v")
+    (spark.range(n).select(F.col("id").alias("click_id"), (F.col("id") % 3 == 0).cast("int").alias("label"),
+                           *[F.lit("1").alias(f"i{k}") for k in range(1, 14)], c1.alias("c1"), c2.alias("c2"),
+                           *[F.lit("w").alias(f"c{k}") for k in range(3, 27)])
+     .write.parquet(f"{folder}/click_log.parquet"))
+
+
+def test_train_half_is_encoded_once(spark, tmp_path):
+    _write_clicks(spark, tmp_path, 60)
+    train, test = models._click_halves(spark, str(tmp_path))
+    assert train.storageLevel.useMemory
+    assert train.count() + test.count() == 60
+    train.unpersist()
