@@ -29,3 +29,12 @@ def test_unseen_values_add_nothing(spark):
     got = {r.id: r for r in score_indicators(new, "id", ["a", "b"], bias, weights).collect()}
     assert got[7].probability == got[8].probability < got[9].probability
     assert [got[i].n_unseen for i in (7, 8, 9)] == [1, 1, 0]
+
+
+def test_null_has_no_indicator(spark):
+    train = spark.createDataFrame([(1, 1, "x", "k"), (2, 0, None, "k"), (3, 1, "x", None), (4, 0, None, None)], SCHEMA)
+    bias, weights = fit_indicators(train, "id", ["a", "b"], iterations=3)
+    assert weights.count() == 2
+    got = {r.id: r for r in score_indicators(train, "id", ["a", "b"], bias, weights).collect()}
+    assert len(got) == 4 and all(r.n_unseen == 0 for r in got.values())
+    assert got[4].probability == pytest.approx(1 / (1 + np.exp(-bias))) and got[4].probability < got[3].probability

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import bayes, classify
+from tessera.operators import bayes, classify, clicks
 from tessera.plans import models
 from tessera.plans.examples import batches_for
 from tessera.streaming import online
@@ -116,6 +116,15 @@ def _write_clicks(spark, folder, n):
      .write.parquet(f"{folder}/click_log.parquet"))
 
 
+def test_click_model_skips_unseen_categories(spark, tmp_path):
+    _write_clicks(spark, tmp_path, 300)
+    row = models.click_logistic_training(spark, str(tmp_path)).first()
+    test = clicks.random_split(spark.range(300).withColumnRenamed("id", "click_id")).where("split = 'test'")
+    assert row["n_train"] + row["n_test"] == 300 and row["n_test"] == test.count()
+    assert row["n_scored"] == test.where("click_id % 10 > 0").count()
+    assert row["accuracy"] == row["auc"] == 1.0
+
+
 def test_train_half_is_encoded_once(spark, tmp_path):
     _write_clicks(spark, tmp_path, 60)
     train, test = models._click_halves(spark, str(tmp_path))
