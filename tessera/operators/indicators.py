@@ -42,7 +42,7 @@ def fit_indicators(rows: DataFrame, id_col: str, cols: list[str], label_col: str
                 _keys(cols).alias("keys")).write.parquet(path)
     rows = spark.read.parquet(path)
     entries = rows.select("id", F.explode("keys").alias("key")).withColumn("slice", stable_bucket(F.col("id"), SLICES))
-    n, positive = rows.agg(F.count("y"), F.sum("y")).first()
+    n, positive, most = rows.agg(F.count("y"), F.sum("y"), F.max(F.size("keys"))).first()
     zero = F.lit(0.0)
     # A value's weight goes once to each slice of rows that holds it, and these stay the same.
     places = reliable_checkpoint(entries.groupBy("key", "slice").agg(F.count(F.lit(1)).alias("n")))
@@ -50,7 +50,7 @@ def fit_indicators(rows: DataFrame, id_col: str, cols: list[str], label_col: str
                                   .select("key", "n", zero.alias("w"), zero.alias("ahead")))
     if not n or positive in (0, n):
         return (math.inf if positive else -math.inf) if n else 0.0, weights.select("key", F.col("w").alias("weight"))
-    bound = (len(cols) + 1) / 4
+    bound = (most + 1) / 4
     bias = bias_ahead = math.log(positive / (n - positive))
     for turn in range(iterations):
         sent = places.select("key", "slice").join(weights.select("key", "ahead"), "key")
