@@ -2,99 +2,165 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.skew import cell_of, hashed_cells, join_on_counted_key
+from tessera.llm.skew import cell_of, hashed_cells, join_on_counted_key, likely_rows
+from tessera.llm.wordhash import BYTE_VALUES, hash_spans, mix, text_chunks
 from tessera.runtime import reliable_checkpoint
 from tessera.sources.tables import read_table
 
-
-def _halves(lines: DataFrame) -> DataFrame:
-    """``(line, half)``: hashes of the beginning and end of ``lines (line, text, n)`` of
-    ``n`` words, at the lengths at which a line one edit away has the same
-    beginning or end, as an edit leaves half of the longer line as it is."""
-    part = lambda n: F.call_function("substring_index", "text", F.lit(" "), n)
-    half = F.col("half")
-    return (lines.select("line", "text", F.explode(F.array_distinct(F.array(
-                F.floor(F.col("n") / 2), F.floor((F.col("n") + 1) / 2)).cast("array<int>"))).alias("half"))
-            .select("line", F.explode(F.array(F.xxhash64(F.lit("begin"), half, part(half)),
-                                              F.xxhash64(F.lit("end"), half, part(-half)))).alias("half")))
-
-
-def _variants(lines: DataFrame) -> DataFrame:
-    """All variants of ``lines (line, words)`` within one edited word, hashed:
-    ``(line, key, role, i)``.
-
-    Role ``s`` leaves a gap for word ``i``, so two lines that differ in that word
-    only agree; ``d`` is the line without word ``i`` and ``f`` the line itself, so a
-    line agrees with one that has a word more.  Hashes are sums over the words
-    by position, so a line of n words costs n steps."""
-    number = lambda word, at: F.shiftrightunsigned(F.xxhash64(word, at), 24)
-    order = Window.partitionBy("line").orderBy("i")
-    before, whole = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("line")
-    by_word = (lines.select("line", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-               .select("line", "n", "i", number("word", F.col("i")).alias("here"),
-                       number("word", F.col("i") - 1).alias("moved"))
-               .withColumn("left", F.coalesce(F.sum("here").over(before), F.lit(0)))
-               .withColumn("left_moved", F.coalesce(F.sum("moved").over(before), F.lit(0)))
-               .withColumn("all", F.sum("here").over(whole))
-               .withColumn("all_moved", F.sum("moved").over(whole)))
-    gap = F.xxhash64(F.lit("s"), "n", "i", F.col("all") - F.col("here"))
-    shorter = F.xxhash64(F.lit("d"), F.col("n") - 1,
-                         F.col("left") + F.col("all_moved") - F.col("left_moved") - F.col("moved"))
-    itself = F.when(F.col("i") == 0, F.struct(F.xxhash64(F.lit("d"), "n", "all").alias("key"), F.lit("f").alias("role")))
-    made = F.array(F.struct(gap.alias("key"), F.lit("s").alias("role")),
-                   F.struct(shorter.alias("key"), F.lit("d").alias("role")), itself)
-    return (by_word.select("line", "i", F.explode(made).alias("v")).filter("v is not null")
-            .select("line", "v.key", "v.role", "i"))
-
-
-def _earlier_near_lines(lines: DataFrame) -> DataFrame:
-    """``line`` of those ``lines (line, at, words)`` that an earlier one equals up
-    to one word added, removed or replaced."""
-    variants = _variants(lines)
-    shared = reliable_checkpoint(
-        variants.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("key"))
-    matched = reliable_checkpoint(
-        variants.join(hashed_cells(shared, "key"), cell_of("key") == F.col("_cell"), "left_semi")
-        .join(lines.select("line", "at"), "line"))
-    total = max(matched.count(), 1)
-    first = lambda role: F.min(F.when(F.col("role") == role, F.struct("at", "i", "line")))
-    groups = reliable_checkpoint(
-        matched.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first("s").alias("s"),
-                                   first("d").alias("d"), first("f").alias("f")).filter("n > 1"))
-    match = F.when(F.col("role") == "s", F.col("s")).when(F.col("role") == "d", F.col("f")).otherwise(F.col("d"))
-    pairs = (join_on_counted_key(matched, groups, "key", "n", total)
-             .withColumn("match", match).filter("match.at < at")
-             .select("line", "role", "i", F.col("match.line").alias("other"), F.col("match.i").alias("j"))
-             .distinct())
-    pairs = reliable_checkpoint(pairs)
-    others = (pairs.groupBy("other").agg(F.count(F.lit(1)).alias("n"))
-              .join(lines.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other"))
-    compared = join_on_counted_key(pairs, others, "other", "n", max(pairs.count(), 1)).join(
-        lines.select("line", "words"), "line")
-    without = lambda words, at: F.concat(F.slice(words, 1, at), F.slice(words, at + 2, F.size(words)))
-    mine, theirs = F.col("words"), F.col("other_words")
-    near = (F.when(F.col("role") == "s", (F.size(mine) == F.size(theirs))
-                   & (without(mine, F.col("i")) == without(theirs, F.col("i"))))
-            .when(F.col("role") == "d", without(mine, F.col("i")) == theirs)
-            .otherwise(mine == without(theirs, F.col("j"))))
-    return compared.filter(near).select("line").distinct()
-
-
-#: Word pairs known as common, at most; one line in so many is counted for them.
-COMMON_PAIRS, COUNTED_LINES = 2_000, 20
-#: Lines from this length on may differ in more than one word.
-LONG_LINE = 20
-
-
-def _word_pairs(words: Column) -> Column:
+#: Word pairs known as common, at most; one document in so many is counted for them.
+COMMON_PAIRS, COUNTED_DOCUMENTS = 2_000, 20
+#: Parts that word pairs are dealt to, many more than a cluster has cores.
+PARTS = 2048
+#: Values of bytes in words; spaces and line ends stand between words.
+_VALUES = BYTE_VALUES.copy()
+_VALUES[[10, 32]] = 0
+_LINE_END = np.uint64(0x5851F42D4C957F2D)
+
+
+def _words_by_line(texts: list[bytes], min_words: int):
+    """Lines of at least ``min_words`` words: ``(text, no, n, first, words, sizes)``.
+
+    The first three tell each line's text, number in it and count of words, ``first``
+    where its words begin among ``words``, which are hashes, and ``sizes``, in bytes."""
+    data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
+    ends = np.flatnonzero(data == 10)
+    starts = np.concatenate([[0], np.flatnonzero((data == 10) | (data == 32))[:-1] + 1])
+    words, sizes = hash_spans(data, starts, _VALUES), np.diff(starts, append=len(data)) - 1
+    begins = np.concatenate([[0], ends[:-1] + 1])
+    first = np.searchsorted(starts, begins)
+    n = np.diff(first, append=len(starts))
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), begins, side="right")
+    no = np.arange(len(text)) - np.searchsorted(text, text)
+    long = (n >= min_words) & (np.add.reduceat(sizes, first) > 0)
+    of_long = np.repeat(long, n)
+    n = n[long]
+    return text[long], no[long], n, np.cumsum(n) - n, words[of_long], sizes[of_long]
+
+
+def _word_pairs(n: np.ndarray, first: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hashes of the pairs of neighbouring words, the last word standing with the end
     of the line.  Pairs of long words, which are rare, have the smaller numbers."""
-    size = lambda a, b: F.octet_length(a) + F.coalesce(F.octet_length(b), F.lit(0))
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: (
-        F.shiftrightunsigned(F.xxhash64(a, b), 16) - F.shiftleft(size(a, b).cast("long"), 48))))
+    after, size = np.roll(words, -1), sizes + np.roll(sizes, -1)
+    last = first + n - 1
+    after[last], size[last] = _LINE_END, sizes[last]
+    rank = (127 - np.minimum(size, 127)).astype(np.uint64) << np.uint64(55)
+    return rank | (mix(mix(words) + after) >> np.uint64(9))
+
+
+#: Lines from this length on have three more numbers of bits, as 64 are soon full.
+MANY_WORDS = 90
+_BITS = ["bits", "bits_1", "bits_2", "bits_3"]
+
+
+def _bits_by_line(n: np.ndarray, first: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """The same as ``_word_bits`` for hashed words, with other hashes, and 192 more bits for
+    lines of ``MANY_WORDS``."""
+    hashed = mix(words)
+    bit = np.uint64(1) << (hashed & np.uint64(63))
+    out = {"bits": np.bitwise_xor.reduceat(bit, first)}
+    bit, number = np.uint64(1) << (hashed >> np.uint64(58)), (hashed >> np.uint64(8)) % np.uint64(3)
+    for i, name in enumerate(_BITS[1:]):
+        some = np.bitwise_xor.reduceat(np.where(number == i, bit, np.uint64(0)), first)
+        out[name] = np.where(n >= MANY_WORDS, some, np.uint64(0))
+    return out
+
+
+def _common_pairs(texts: DataFrame, min_words: int) -> np.ndarray:
+    """The most frequent word pairs in a part of ``texts (doc, text)``, in order of their numbers."""
+    def count(batches):
+        for batch in batches:
+            for _, some in text_chunks(batch["text"]):
+                _, _, n, first, words, sizes = _words_by_line(some, min_words)
+                if len(n):
+                    keys, times = np.unique(_word_pairs(n, first, words, sizes), return_counts=True)
+                    yield pd.DataFrame({"key": keys[times > 1].view(np.int64), "n": times[times > 1]})
+
+    counted = (texts.filter(F.pmod(F.xxhash64("doc"), F.lit(COUNTED_DOCUMENTS)) == 0).select("text")
+               .mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+               .filter("n > 2").orderBy(F.desc("n"), "key").limit(COMMON_PAIRS))
+    return np.sort(np.array([r.key for r in counted.collect()], dtype=np.uint64))
+
+
+def _rarest_pairs(texts: list[bytes], docs: np.ndarray, common: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
+    """Columns ``key, bits..., line, n, no, doc``: the word pairs by which lines of at least ``min_words`` words
+    meet, those in ``common`` last, with the line each is from.  Of equal lines, only the earliest counts."""
+    text, no, n, first, words, sizes = _words_by_line(texts, min_words)
+    if not len(n):
+        return {}
+    place = np.arange(len(words)) - np.repeat(first, n)
+    lines = np.add.reduceat(mix(words + (place.astype(np.uint64) + np.uint64(1)) * _LINE_END), first)
+    earliest = np.lexsort((no, np.unique(docs, return_inverse=True)[1][text], lines))
+    earliest = earliest[np.diff(lines[earliest], prepend=~lines[earliest[:1]]) != 0]
+    keys = _word_pairs(n, first, words, sizes)
+    if len(common):
+        found = common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys
+        keys |= found.astype(np.uint64) << np.uint64(62)
+    wanted = np.zeros(len(n), dtype=np.int64)
+    wanted[earliest] = 2 * np.maximum(n[earliest] // 10, 1) + (n[earliest] % 10 == 9) + 1
+    owner = np.repeat(np.arange(len(n)), n)
+    order = np.argsort(keys)
+    by_line = np.sort(owner[order] << 32 | np.arange(len(keys)))  # and by key within a line
+    keys = keys[order[by_line & 0xFFFFFFFF]]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    new[first] = True
+    rank = np.cumsum(new)
+    rare = new & (rank - np.repeat(rank[first], n) < np.repeat(wanted, n))
+    keys, owner = keys[rare], owner[rare]
+    bits = {name: some.view(np.int64)[owner] for name, some in _bits_by_line(n, first, words).items()}
+    return {"key": mix(keys), **bits, "line": lines.view(np.int32)[::2][owner], "n": n[owner].astype(np.int32),
+            "no": no[owner].astype(np.int32), "doc": docs[text[owner]]}
+
+
+def _rare_pairs(texts: DataFrame, min_words: int) -> DataFrame:
+    """``(part, key, bits..., line, n, no, doc)`` for lines of at least ``min_words`` words in ``texts (doc, text)``:
+    so many of a line's word pairs, rare ones first, that lines within the bound of edits share one.
+    Rows are placed by ``part``, which follows from the word pair.
+
+    A word removed or replaced takes two pairs from a line at most, an added one takes one.  A
+    line of n words has n / 10 edits to shorter lines, and one more only to lines that are
+    longer by up to the tenth.  So of the first 2 n / 10 + 1 pairs, or one more if the next word makes another ten,
+    in an order that is the same for all lines, two such lines have one in common.
+
+    Pairs travel as arrays, which take half the room of rows."""
+    common = _common_pairs(texts, min_words)
+
+    def pairs(batches):
+        for batch in batches:
+            docs = batch["doc"].to_numpy()
+            found = [_rarest_pairs(some, docs[at:at + len(some)], common, min_words) for at, some in text_chunks(batch["text"])]
+            found = [f for f in found if f]
+            if not found:
+                continue
+            columns = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
+            part = (columns["key"] % np.uint64(PARTS)).astype(np.int16)
+            columns["key"] = (columns["key"] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            order = np.lexsort((columns["n"], part))  # like lengths together take less room
+            part = part[order]
+            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            yield pd.DataFrame({"part": part[begins]} | {
+                name: np.split(values[order], begins[1:]) for name, values in columns.items()})
+
+    doc_type = texts.schema["doc"].dataType.simpleString()
+    columns = {"key": "int", **dict.fromkeys(_BITS, "long"), "line": "int", "n": "int", "no": "int", "doc": doc_type}
+    packed = texts.mapInPandas(pairs, "part int, " + ", ".join(f"{c} array<{t}>" for c, t in columns.items()))
+    return packed.repartition("part").select("part", F.inline(F.arrays_zip(*columns)))
+
+
+def _edits(n: str, m: str) -> Column:
+    """How many words may differ between lines of ``n`` and ``m`` words."""
+    return F.greatest(F.floor(F.greatest(n, m) / 10), F.lit(1)).cast("int")
+
+
+def _may_be_within_a_tenth(n: str, bits: str, m: str, other_bits: str) -> Column:
+    """False only for lines of ``n`` and ``m`` words that differ in more of them than they may."""
+    edits = _edits(n, m)
+    return (F.abs(F.col(n) - F.col(m)) <= edits) & (F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits))) <= 2 * edits)
 
 
 def _word_bits(words: Column) -> Column:
@@ -104,78 +170,59 @@ def _word_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _may_be_within_a_tenth(n: str, bits: str, m: str, other_bits: str) -> Column:
-    """False only for lines of ``n`` and ``m`` words that differ in more than a tenth of them."""
-    edits = F.floor(F.greatest(n, m) / 10)
-    return (F.abs(F.col(n) - F.col(m)) <= edits) & (F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits))) <= 2 * edits)
-
-
-def _rare_pairs(lines: DataFrame) -> DataFrame:
-    """``(line, n, bits, keys)`` for ``lines (line, n, text)`` of ``n`` words: so many of a line's
-    word pairs, rare ones first, that lines with a tenth of their words edited share one.
-
-    An edit takes two pairs from a line at most, and a line of n words is at most
-    n / 9 edits from a longer one.  So of the first 2 n / 9 + 1 pairs, in an order
-    that is the same for all lines, two such lines have one in common."""
-    lines = lines.select("line", "n", F.split("text", " ").alias("words"))
-    pairs = _word_pairs(F.col("words"))
-    common = [r.key for r in lines.filter(F.pmod("line", F.lit(COUNTED_LINES)) == 0).select(F.explode(pairs).alias("key"))
-              .groupBy("key").count().filter("count > 2").orderBy(F.desc("count"), "key").limit(COMMON_PAIRS).collect()]
-    last = F.transform(pairs, lambda key: F.when(key.isin(common), key + (1 << 62)).otherwise(key)) if common else pairs
-    return lines.select("line", "n", _word_bits(F.col("words")).alias("bits"), F.slice(F.sort_array(last), 1, 2 * F.floor(F.col("n") / 9).cast("int") + 1).alias("keys"))
+def _close() -> Column:
+    """False only for lines, of ``n`` words and of ``m`` with ``other`` bits, that can't be near."""
+    more = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITS[1:])
+    return (_may_be_within_a_tenth("n", "bits", "m", "other_bits")
+            & ((F.least("n", "m") < MANY_WORDS) | (more <= 2 * _edits("n", "m"))))
 
 
-def _as_letters(words: Column, seed: int) -> Column:
+def _as_letters(text: str, seed: int) -> Column:
     """A string with one letter for each word, out of a million, for ``levenshtein``."""
     letter = lambda word: F.lpad(F.hex((1 << 16) + F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(1 << 20))), 8, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-32")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(text, " "), letter), "")), "UTF-32")
 
 
-def _within_a_tenth(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line`` of those ``pairs (line, other)`` of ``lines (line, n, text)`` whose word edit
-    distance is at most a tenth of the longer line's words."""
+def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``at`` of those ``pairs (at, other)`` of ``lines (at, n, text)`` whose word edit
+    distance is within the bound."""
     pairs = reliable_checkpoint(pairs.distinct())
-    used = reliable_checkpoint(pairs.select("line").union(pairs.select("other")).distinct())
-    letters = reliable_checkpoint(
-        lines.join(hashed_cells(used, "line"), cell_of("line") == F.col("_cell"), "left_semi")
-        .join(used, "line", "left_semi").dropDuplicates(["line"]).withColumn("words", F.split("text", " "))
-        .select("line", "n", _as_letters(F.col("words"), 1).alias("one"), _as_letters(F.col("words"), 2).alias("two")))
+    used = pairs.select("at").union(pairs.select("other")).distinct()
+    texts = reliable_checkpoint(likely_rows(lines, used, "at").join(used, "at", "left_semi")
+                                .withColumn("bits", _word_bits(F.split("text", " "))))
     others = (pairs.groupBy("other").agg(F.count(F.lit(1)).alias("rows"))
-              .join(letters.select(F.col("line").alias("other"), F.col("n").alias("m"),
-                                   F.col("one").alias("other_one"), F.col("two").alias("other_two")), "other"))
-    edits = F.floor(F.greatest("n", "m") / 10).cast("int")
+              .join(texts.select(F.col("at").alias("other"), F.col("n").alias("m"),
+                                 F.col("bits").alias("other_bits"), F.col("text").alias("other_text")), "other"))
     # Two words can have the same letter, but hardly in both spellings.
-    near = lambda a, b: F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0
-    return (join_on_counted_key(pairs, others, "other", "rows", max(pairs.count(), 1)).join(letters, "line")
-            .filter(near("one", "other_one")).filter(near("two", "other_two")).select("line").distinct())
+    near = lambda seed: F.call_function("levenshtein", _as_letters("text", seed), _as_letters("other_text", seed),
+                                        _edits("n", "m")) >= 0
+    return (join_on_counted_key(pairs, others, "other", "rows", max(pairs.count(), 1)).join(texts, "at")
+            .filter(_may_be_within_a_tenth("n", "bits", "m", "other_bits")).filter(near(1)).filter(near(2)).select("at").distinct())
 
 
-def _earlier_similar_lines(lines: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
-    """``line`` of those long ``lines (line, n, text)`` that an earlier one equals up to a
-    tenth of its words, apart from those in ``known (line)``.
+def _near_earlier_lines(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+    """``at`` of those ``lines (at, n, text)`` of ``texts (doc, text)`` that an earlier, different one
+    is near to.
 
     Lines that share a rare word pair are compared, first with the earliest line that
     has the pair, then those left with all earlier ones.  Only pairs that their lengths and
-    ``_word_bits`` leave open need the words themselves."""
-    keys = reliable_checkpoint(_rare_pairs(lines))
-    rows = keys.select("line", "n", "bits", F.explode("keys").alias("key"))
-    shared = reliable_checkpoint(rows.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
-                                 .filter("a <> b").select("key"))
-    met = reliable_checkpoint(
-        rows.join(hashed_cells(shared, "key"), cell_of("key") == F.col("_cell"), "left_semi").join(shared, "key")
-        .distinct().join(classes.select("line", F.struct("doc", "no").alias("at")), "line"))
-    close = _may_be_within_a_tenth("n", "bits", "m", "other_bits")
-    firsts = met.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("at", "line", "n", "bits")).alias("first"))
-    left = met.join(known, "line", "left_anti")
-    near = reliable_checkpoint(_within_a_tenth(
-        join_on_counted_key(left, reliable_checkpoint(firsts), "key", "rows", max(met.count(), 1))
-        .withColumn("m", F.col("first.n")).withColumn("other_bits", F.col("first.bits")).filter("first.at < at").filter(close)
-        .select("line", F.col("first.line").alias("other")), lines))
-    earlier = met.select("key", F.col("line").alias("other"), F.col("n").alias("m"),
-                         F.col("bits").alias("other_bits"), F.col("at").alias("other_at"))
-    rest = (left.join(near, "line", "left_anti").join(earlier, "key")
-            .filter("other_at < at").filter(close).select("line", "other"))
-    return near.unionByName(_within_a_tenth(rest, lines))
+    ``_bits_by_line`` leave open need the words themselves."""
+    group = Window.partitionBy("part", "key")
+    met = (_rare_pairs(texts, min_words)
+           .withColumn("first", F.first(F.struct("doc", "no", "line", "n", *_BITS)).over(group.orderBy("doc", "no")))
+           .filter((F.col("line") != F.col("first.line")) | (F.col("bits") != F.col("first.bits")))
+           .select("part", "key", "n", *_BITS, F.struct("doc", "no").alias("at"), F.struct("first.doc", "first.no").alias("other"),
+                   F.col("first.n").alias("m"), *[F.col(f"first.{name}").alias(f"other_{name}") for name in _BITS])
+           .withColumn("close", _close() & (F.col("other") < F.col("at")))
+           .withColumn("others", F.count(F.lit(1)).over(group)).filter("close or others > 1"))
+    met = reliable_checkpoint(met.select("part", "key", "n", *_BITS, "at", F.when(F.col("close"), F.col("other")).alias("other"), "others"))
+    near = reliable_checkpoint(_near(met.filter("other is not null").select("at", "other"), lines))
+    several = met.filter("others > 1").select("part", "key", "n", *_BITS, "at")
+    earlier = several.select("part", "key", F.col("at").alias("other"), F.col("n").alias("m"),
+                             *[F.col(name).alias(f"other_{name}") for name in _BITS])
+    rest = (several.join(near, "at", "left_anti").join(earlier, ["part", "key"])
+            .filter(F.col("other") < F.col("at")).filter(_close()).select("at", "other"))
+    return near.unionByName(reliable_checkpoint(_near(rest, lines)))
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
@@ -191,40 +238,22 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     have one set of removed lines: what is removed in one by line number is
     removed in all.  All columns stay, whatever their names.
 
-    Short lines meet through a deletion neighbourhood: hashes of all variants
-    with one word left out.  Only lines that share their first or last half with
-    another line can have such a match, so only these are expanded.  Lines of
-    ``LONG_LINE`` words or more meet others through their rarest word pairs.
+    Lines that differ meet through their rarest word pairs, each of which is shuffled once.
     """
     texts = documents.select(F.col("doc_id").alias("doc"), "text").filter("doc is not null and text is not null")
-    lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text"))
-             .filter(F.trim("text") != "").withColumn("line", F.xxhash64("text")))
-    classes = reliable_checkpoint(lines.groupBy("line").agg(
-        F.min(F.struct("doc", "no")).alias("at"), F.count(F.lit(1)).alias("n")).select("line", "at.*", "n"))
-    total = classes.agg(F.sum("n")).first()[0] or 1
+    by_number = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text"))
+    lines = by_number.filter(F.trim("text") != "").select("doc", "no", F.xxhash64("text").alias("line"))
+    repeated = reliable_checkpoint(lines.groupBy("line").agg(
+        F.min(F.struct("doc", "no")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    total = repeated.agg(F.sum("n")).first()[0] or 1
+    equal = (join_on_counted_key(lines, repeated, "line", "n", total)
+             .filter(F.struct("doc", "no") != F.col("first")).select("doc", "no"))
 
     words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    halves = _halves(lines.select("line", "text", words.alias("n")).filter(F.col("n").between(min_words, LONG_LINE - 1)))
-    shared = reliable_checkpoint(
-        halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
-        .filter("a <> b").select("half", "n"))
-    likely = reliable_checkpoint(join_on_counted_key(halves, shared, "half", "n", 3 * total)
-                                 .select("line").distinct().join(classes.drop("n"), "line"))
-    expanded = reliable_checkpoint(
-        lines.join(hashed_cells(likely, "line"), cell_of("line") == F.col("_cell"), "left_semi")
-        .join(likely, ["line", "doc", "no"])
-        .select("line", F.struct("doc", "no").alias("at"), F.split("text", " ").alias("words")).dropDuplicates(["line"]))
-    one_word = reliable_checkpoint(_earlier_near_lines(expanded))
-    long = lines.select("line", words.alias("n"), "text").filter(F.col("n") >= max(min_words, LONG_LINE - 2))
-    near = (one_word.unionByName(_earlier_similar_lines(long, classes, one_word)).distinct()
-            .withColumn("near", F.lit(True)))
-
-    repeated = reliable_checkpoint(classes.join(near, "line", "left").filter("n > 1 or near")
-                .select("line", "n", F.struct("doc", "no").alias("first"), "near"))
-    removed = reliable_checkpoint(
-        join_on_counted_key(lines.select("line", "doc", "no"), repeated, "line", "n", total)
-        .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
-        .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("no").alias("_removed")))
+    long = by_number.select(F.struct("doc", "no").alias("at"), words.alias("n"), "text").filter(F.col("n") >= min_words)
+    near = _near_earlier_lines(texts, long, min_words).select("at.*")
+    removed = reliable_checkpoint(equal.unionByName(near).groupBy(F.col("doc").alias("_doc"))
+                                  .agg(F.collect_set("no").alias("_removed")))
     kept = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("_removed", no))
     left = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     cells, own = hashed_cells(removed, "_doc"), cell_of("doc_id") == F.col("_cell")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import line_dedup
@@ -105,3 +106,14 @@ def test_only_hopeless_pairs_are_left_out(spark):
                        F.size("b").alias("m"), line_dedup._word_bits(F.col("b")).alias("other_bits"))
     kept = bits.select(line_dedup._may_be_within_a_tenth("n", "bits", "m", "other_bits").alias("k")).collect()
     assert [r.k for r in kept] == [True, False]
+
+
+def test_few_word_pairs_of_a_line_are_shuffled():
+    r = random.Random(3)
+    line = r.choices([f"w{i}" for i in range(500)], k=149)
+    shorter = [w for i, w in enumerate(line) if i % 11]  # a tenth of the words less
+    texts = [" ".join(line), " ".join(shorter), " ".join(line), "too short"]
+    rows = line_dedup._rarest_pairs([t.encode() for t in texts], np.arange(4), np.empty(0, np.uint64), 8)
+    keys = [set(rows["key"][rows["doc"] == doc].tolist()) for doc in range(4)]
+    assert [len(k) for k in keys] == [30, 27, 0, 0]  # an equal line adds none
+    assert keys[0] & keys[1]
