@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import bayes, clicks, examples
 
@@ -107,3 +108,11 @@ def test_sparse_vectors(spark):
     assert got[1].size == 5 and list(got[1].indices) == [0, 3] and list(got[1].values) == [1.0, 2.0]
     dense = {r["example_id"]: r["features"] for r in examples.to_dense(df, 4).collect()}
     assert dense == {1: [1.0, 0.0, 0.0, 2.0], 2: None}
+
+
+def test_coding_takes_more_tasks_for_more_rows(spark):
+    rows = spark.range(500_000).select(F.col("id").alias("click_id"), (F.col("id") % 7).cast("string").alias("c1"))
+    dictionary = spark.createDataFrame([("c1", "3", 0)], "feature string, value string, code int")
+    coded = clicks.encode_categories(rows, dictionary, cols=["c1"])
+    tasks = coded.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 5 and sum(t["count"] for t in tasks) == 500_000
