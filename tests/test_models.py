@@ -131,3 +131,9 @@ def test_train_half_is_encoded_once(spark, tmp_path):
     assert train.storageLevel.useMemory
     assert train.count() + test.count() == 60
     train.unpersist()
+
+
+def test_halves_come_from_one_stored_copy(spark, sf001):
+    train, test = models._click_halves(spark, sf001)
+    assert set(train.inputFiles()) == set(test.inputFiles())
+    assert not any("click_log" in f for f in train.inputFiles())
