@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -137,3 +138,16 @@ def test_halves_come_from_one_stored_copy(spark, sf001):
     train, test = models._click_halves(spark, sf001)
     assert set(train.inputFiles()) == set(test.inputFiles())
     assert not any("click_log" in f for f in train.inputFiles())
+
+
+def test_compared_classifiers_are_fitted_side_by_side(spark, sf001, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def predict(name, train, test):
+        together.wait()
+        return test.select("label", F.lit(1).alias("prediction"))
+
+    monkeypatch.setattr(models, "_predict", predict)
+    scores = models.compare_classifiers(spark, sf001).collect()
+    assert [r["model"] for r in scores] == list(models.MODELS)
+    assert len({(r["cv_accuracy"], r["holdout_accuracy"]) for r in scores}) == 1
