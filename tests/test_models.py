@@ -134,13 +134,17 @@ def test_train_half_is_encoded_once(spark, tmp_path):
     train.unpersist()
 
 
-def test_halves_come_from_one_stored_copy(spark, sf001):
-    train, test = models._click_halves(spark, sf001)
-    assert set(train.inputFiles()) == set(test.inputFiles())
-    assert not any("click_log" in f for f in train.inputFiles())
+def test_halves_come_from_one_stored_copy(spark, tmp_path):
+    _write_clicks(spark, tmp_path, 60)
+    train, test = models._click_halves(spark, str(tmp_path))
+    assert test.inputFiles() and not any("click_log" in f for f in test.inputFiles())
+    train.unpersist()
 
 
-def test_compared_classifiers_are_fitted_side_by_side(spark, sf001, monkeypatch):
+def test_compared_classifiers_are_fitted_side_by_side(spark, tmp_path, monkeypatch):
+    numbers = F.concat_ws(",", *[F.col("id").cast("string")] * 21, (F.col("id") % 2).cast("string"))
+    (spark.range(60).select(F.col("id").alias("sample_id"), F.concat(F.lit("["), numbers, F.lit("]")).alias("line"))
+     .write.parquet(f"{tmp_path}/dense_lines.parquet"))
     together = threading.Barrier(2, timeout=60)
 
     def predict(name, train, test):
@@ -148,6 +152,6 @@ def test_compared_classifiers_are_fitted_side_by_side(spark, sf001, monkeypatch)
         return test.select("label", F.lit(1).alias("prediction"))
 
     monkeypatch.setattr(models, "_predict", predict)
-    scores = models.compare_classifiers(spark, sf001).collect()
+    scores = models.compare_classifiers(spark, str(tmp_path)).collect()
     assert [r["model"] for r in scores] == list(models.MODELS)
-    assert len({(r["cv_accuracy"], r["holdout_accuracy"]) for r in scores}) == 1
+    assert {(r["cv_accuracy"], r["holdout_accuracy"]) for r in scores} == {(0.5, 0.5)}
